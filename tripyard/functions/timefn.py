@@ -7,13 +7,17 @@ is interval arithmetic on the wall clock instead.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def truncate_to_millis(t: Column) -> Column:
     """Drop the sub-millisecond part of a ``timestamp_ntz`` without any zone shift."""
-    sub_ms = F.extract(F.lit("SECOND"), t) % F.lit(0.001)
+    # Seconds come back as an exact decimal; the divisor must be one too, since
+    # a double 0.001 leaves a remainder of almost 0.001 on whole milliseconds.
+    sub_ms = F.extract(F.lit("SECOND"), t) % F.lit(Decimal("0.001"))
     return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sub_ms)
 
 

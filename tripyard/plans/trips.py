@@ -61,6 +61,10 @@ class TripSource:
             keep=keep,
         )
 
+    def normalise_rows(self, feed: str, raw_rows: DataFrame) -> DataFrame:
+        """All fact columns for ``raw_rows``, a filtered scan of the feed's raw table."""
+        return normalise(raw_rows, SPECS[feed], zones=self.zones, bases=self.bases if feed in ("fhv", "fhvhv") else None)
+
     def all_trips(self, columns: list[str], feeds: tuple[str, ...] = FEEDS) -> DataFrame:
         """Union of the normalised feeds over common columns, with a ``feed`` column first."""
         unknown = set(columns) - set(COMMON_COLUMNS)

@@ -54,3 +54,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
