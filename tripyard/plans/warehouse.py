@@ -275,6 +275,18 @@ class Warehouse:
             "file_name", "filename", "feed", "rows_loaded", "rows_rejected"
         )
 
+    def reload_file(self, src: TripSource, source: SourceFile, raw_rows: DataFrame) -> None:
+        """Replace the rows of one source file with ``raw_rows`` (that file's raw trip rows).
+
+        Only that file's partitions of the fact and quarantine tables are
+        rewritten; every other file keeps its rows.  The ledger gains a row with
+        the new counts.
+        """
+        fact = FACT_OF_FEED[source.feed]
+        rows = src.normalise_rows(source.feed, raw_rows.where(F.col("source_file") == source.file_name))
+        self.write_fact(fact, rows, [source.stem])
+        self._record([source], uuid.uuid4().hex)
+
     def file_counts(self) -> DataFrame:
         """Rows per fact table and filename, read from the tables."""
         parts = [
