@@ -40,17 +40,17 @@ def test_fact_load_keeps_every_row_and_reruns_identically(spark, sf0001, fact):
     assert wh.table(fact).columns == W.schemas.FACTS[fact][0].fieldNames()
 
 
-def test_fact_files_are_sorted_within_each_source_file(spark, sf0001):
+def test_fact_files_are_sorted_by_the_table_key(spark, sf0001):
     src = TripSource(spark, sf0001)
     wh = W.Warehouse.fresh(spark, "test-sorted")
     wh.create()
     wh.write_fact("fhv_trips", src.normalised("fhvhv").unionByName(src.normalised("fhv")))
-    for part_dir in glob.glob(f"{wh.path('fhv_trips').replace('file:', '')}/filename=*"):
-        keys = []
-        for f in sorted(glob.glob(f"{part_dir}/*.parquet")):
-            t = pq.read_table(f, columns=["company", "pickup_datetime"]).to_pylist()
-            keys += [(r["company"], r["pickup_datetime"]) for r in t]
-        assert keys == sorted(keys), part_dir
+    files = glob.glob(f"{wh.path('fhv_trips').replace('file:', '')}/filename=*/*.parquet")
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["company", "pickup_datetime"]).to_pylist()
+        keys = [(r["company"], r["pickup_datetime"]) for r in t]
+        assert keys == sorted(keys), f
 
 
 def test_milliseconds_truncate_on_the_wall_clock(spark):

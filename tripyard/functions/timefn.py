@@ -7,18 +7,26 @@ is interval arithmetic on the wall clock instead.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_clock_micros(t: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock (no zone), as a long."""
+    return F.timestamp_diff("MICROSECOND", F.expr(WALL_CLOCK_EPOCH), t)
+
+
 def truncate_to_millis(t: Column) -> Column:
-    """Drop the sub-millisecond part of a ``timestamp_ntz`` without any zone shift."""
-    # Seconds come back as an exact decimal; the divisor must be one too, since
-    # a double 0.001 leaves a remainder of almost 0.001 on whole milliseconds.
-    sub_ms = F.extract(F.lit("SECOND"), t) % F.lit(Decimal("0.001"))
-    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), sub_ms)
+    """Drop the sub-millisecond part of a ``timestamp_ntz`` without any zone shift.
+
+    Integer arithmetic on wall-clock microseconds; ``pmod`` keeps the
+    remainder non-negative, so times before 1970 truncate the same way.
+    """
+    return F.timestamp_add("MICROSECOND", -F.pmod(wall_clock_micros(t), F.lit(1000)), t)
 
 
 def truncate_to_hour(t: Column) -> Column:

@@ -3,9 +3,10 @@
 Layout (all Parquet, under one root folder, registered in one database):
 
 * ``fhv_trips`` and ``taxi_trips``: fact tables partitioned by ``filename``
-  (the source file's stem).  Within a file, rows are range-partitioned and
-  sorted by the table's sort key, so each written file covers a disjoint,
-  ordered slice and Parquet statistics stay tight.
+  (the source file's stem).  Rows are rebalanced by file and every written
+  Parquet file is sorted by the table's sort key (company or car type, then
+  pickup time), so row-group statistics stay tight; a source file too large
+  for one task is split by adaptive execution into several sorted files.
 * ``fhv_trips_quarantine`` / ``taxi_trips_quarantine``: rows a load refused,
   with a reason, also by ``filename``; views ``*_rejected`` show the rows.
 * ``taxi_zones``, ``weather_observations``: dimensions, sorted by their key.
@@ -165,9 +166,12 @@ class Warehouse:
         rejects that no longer apply.
         """
         _, sort_cols = schemas.FACTS[fact]
-        keys = ["filename", *sort_cols]
         good = conform.accepted(normalised, fact)
-        good.repartitionByRange(*keys).sortWithinPartitions(*keys).write.insertInto(self.name(fact), overwrite=True)
+        # Rebalance by file: adaptive execution merges small files' rows into
+        # one task and splits a file too big for one task, with no sampling
+        # pass over the input.  Each output file is then sorted by the key.
+        laid_out = good.hint("rebalance", "filename")
+        laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
         bad = conform.rejected(normalised, fact)
         if stems:
             bad = bad.unionByName(self._quarantine_markers(fact, stems))
