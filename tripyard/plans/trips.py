@@ -31,9 +31,16 @@ COMMON_COLUMNS = (
 
 
 class TripSource:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Normalised trips over a set of raw tables.
+
+    ``data_dir`` names a folder of ``<table>.parquet`` files; alternatively
+    ``tables`` supplies any object with the same interface, such as
+    :class:`tripyard.sources.landing.LandingTables` over a real landing folder.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, tables=None):
         self.spark = spark
-        self.tables = TripTables(spark, data_dir)
+        self.tables = tables if tables is not None else TripTables(spark, data_dir)
 
     @cached_property
     def zones(self) -> Dimension:

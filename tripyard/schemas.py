@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _struct(spec: str, required: tuple[str, ...] = ()) -> T.StructType:
+def struct_of(spec: str, required: tuple[str, ...] = ()) -> T.StructType:
+    """StructType of ``name type, ...`` text; ``required`` names the non-nullable columns."""
     fields = []
     for part in spec.split(","):
         name, type_name = part.strip().split(" ", 1)
@@ -63,11 +64,11 @@ LEDGER_DDL = "file_name string, filename string, feed string, rows_loaded bigint
 FHV_TRIPS_REQUIRED = ("hvfhs_license_num", "company", "pickup_datetime", "dropoff_datetime", "filename")
 TAXI_TRIPS_REQUIRED = ("car_type", "pickup_datetime", "dropoff_datetime", "filename")
 
-FHV_TRIPS = _struct(FHV_TRIPS_DDL, FHV_TRIPS_REQUIRED)
-TAXI_TRIPS = _struct(TAXI_TRIPS_DDL, TAXI_TRIPS_REQUIRED)
-TAXI_ZONES = _struct(TAXI_ZONES_DDL, ("location_id", "borough"))
-WEATHER = _struct(WEATHER_DDL, ("observation_date",))
-LEDGER = _struct(LEDGER_DDL)
+FHV_TRIPS = struct_of(FHV_TRIPS_DDL, FHV_TRIPS_REQUIRED)
+TAXI_TRIPS = struct_of(TAXI_TRIPS_DDL, TAXI_TRIPS_REQUIRED)
+TAXI_ZONES = struct_of(TAXI_ZONES_DDL, ("location_id", "borough"))
+WEATHER = struct_of(WEATHER_DDL, ("observation_date",))
+LEDGER = struct_of(LEDGER_DDL)
 
 # Fact table name to (schema, sort columns within a source file).
 FACTS = {
