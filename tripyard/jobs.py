@@ -20,7 +20,7 @@ JOBS = {
         for name in (
             "zone_borough_lookup", "company_licence_lookup", "base_company_lookup", "borough_list", "borough_zone_ids",
             "borough_zones", "landing_manifest", "pending_sources", "staging_audit", "feed_nan_census",
-            "unsigned_range_check", "duplicate_trip_rows", "trip_validation_report",
+            "unsigned_range_check", "duplicate_trip_rows", "trip_validation_report", "quarantine_summary",
         )
     },
     **{

@@ -6,7 +6,7 @@ tables registered as views under their own names.
 
 from __future__ import annotations
 
-from tripyard.plans.trips_sql import FILE_MONTH_SQL, FILE_YEAR_SQL
+from tripyard.plans.trips_sql import FILE_MONTH_SQL, FILE_YEAR_SQL, NORMALISED_CTES
 
 
 def _feed(n: str) -> str:
@@ -195,3 +195,22 @@ TRIP_VALIDATION_REPORT_SQL = (
     + " UNION ALL ".join(_validation(f) for f in ("fhv", "fhvhv", "green", "yellow"))
     + ") GROUP BY ALL"
 )
+
+
+def _reject(fact: str) -> str:
+    time_rule = "WHEN trip_time < 0 OR trip_time > 4294967295 THEN 'trip_time_out_of_range' " if fact == "fhv_trips" else ""
+    return (
+        "CASE WHEN pickup_datetime IS NULL THEN 'missing_pickup_datetime' "
+        "WHEN dropoff_datetime IS NULL THEN 'missing_dropoff_datetime' " + time_rule + "END"
+    )
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {NORMALISED_CTES},
+r AS (
+  SELECT 'fhv_trips' AS fact, filename, {_reject('fhv_trips')} AS reason FROM fhv_n
+  UNION ALL SELECT 'fhv_trips', filename, {_reject('fhv_trips')} FROM fhvhv_n
+  UNION ALL SELECT 'taxi_trips', filename, {_reject('taxi_trips')} FROM green_n
+  UNION ALL SELECT 'taxi_trips', filename, {_reject('taxi_trips')} FROM yellow_n)
+SELECT fact, filename, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
