@@ -51,3 +51,21 @@ def test_import_binds_by_header_name_not_position(spark):
     assert (back.trip_type, back.ehail_fee, back.airport_fee) == (2, 0.75, 1.25)
     assert back.filename == "green_tripdata_2021-01"
     assert back.pickup_datetime == dt.datetime(2021, 1, 1, 0, 0, 0, 1)
+
+
+def test_round_trip_report_counts_mismatches_both_ways(spark):
+    from tripyard.plans.staging import round_trip_report
+
+    schema = "a string, b string, n double, filename string"
+    written = spark.createDataFrame(
+        [(None, "x", 1.0, "f1"), ("x", None, 1.0, "f1"), ("y", "y", None, "f1"), ("y", "y", None, "f1"), ("z", "", 2.0, "f2")],
+        schema,
+    )
+    # Read back with the NULL moved to the other column, one copy lost, and an empty string turned NULL.
+    back = spark.createDataFrame(
+        [("x", None, 1.0, "f1"), ("x", None, 1.0, "f1"), ("y", "y", None, "f1"), ("z", None, 2.0, "f2")], schema
+    )
+    got = {r.filename: (r.rows, r.rows_read_back, r.mismatched_rows) for r in round_trip_report(written, back).collect()}
+    assert got == {"f1": (4, 3, 3), "f2": (1, 1, 2)}
+    same = {r.filename: r.mismatched_rows for r in round_trip_report(written, written).collect()}
+    assert same == {"f1": 0, "f2": 0}

@@ -156,3 +156,24 @@ def test_weather_rejects_out_of_range_temperature(spark):
                          "CAST(0 AS TINYINT) AS min_temperature")
     with pytest.raises(Exception, match="out of range"):
         wh.load_weather(bad)
+
+
+def test_reload_clears_rejects_that_no_longer_apply(spark, sf0001):
+    src = TripSource(spark, sf0001)
+    wh = W.Warehouse.fresh(spark, "test-rejects")
+    wh.run(src)
+    with_rejects = wh.table("fhv_trips_rejected").groupBy("filename").count().orderBy("filename").first()
+    assert with_rejects is not None, "the sample data has rejected rows"
+    stem = with_rejects.filename
+    feed = "fhvhv" if stem.startswith("fhvhv_") else "fhv"
+    file_name = f"{stem}.parquet"
+    pickup, dropoff = ("pickup_datetime", "dropoff_datetime") if feed == "fhvhv" else ("pickup_datetime", "dropOff_datetime")
+    clean = src.tables.feed(feed).where(F.col(pickup).isNotNull() & F.col(dropoff).isNotNull())
+    if feed == "fhvhv":
+        clean = clean.where((F.col("trip_time") >= 0) | F.col("trip_time").isNull())
+    before = wh.table("fhv_trips").where(F.col("filename") == stem).count()
+    wh.reload_file(src, W.SourceFile(file_name, stem, feed), clean)
+    assert wh.table("fhv_trips_rejected").where(F.col("filename") == stem).count() == 0
+    assert wh.table("fhv_trips").where(F.col("filename") == stem).count() == before
+    others = wh.table("fhv_trips_rejected").where(F.col("filename") != stem).count()
+    assert others == wh.table("fhv_trips_quarantine").where("reason IS NOT NULL AND filename <> '%s'" % stem).count()

@@ -1,17 +1,18 @@
 """Staging CSV round trips: export normalised trips, import staged CSV into the facts.
 
 The export check compares what was written with what is read back as a
-multiset, in one aggregation: written rows count +1, read-back rows -1, and
-any group of equal rows whose counts do not cancel is a mismatch.  Grouping
-absorbs hot groups of repeated rows in its partial aggregation, so the check
-never gathers a whole file or a whole group in one task.
+multiset, in one aggregation over row fingerprints: written rows count +1,
+read-back rows -1, and any fingerprint whose counts do not cancel is a
+mismatch.  Grouping absorbs hot groups of repeated rows in its partial
+aggregation, so the check never gathers a whole file or a whole group in one
+task, and only narrow fingerprints are shuffled.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -26,13 +27,36 @@ def normalised_fact_rows(src: TripSource, fact: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [src.normalised(feed) for feed in FEEDS_OF_FACT[fact]])
 
 
+def row_fingerprint(columns: list[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row's values, NULL-aware.
+
+    Spark's hashes skip NULL values, so each column also contributes a NULL
+    flag; otherwise ``(NULL, 'x')`` and ``('x', NULL)`` would hash alike.
+    Equal rows always get equal fingerprints; unequal rows share one with
+    probability around 2^-128.
+    """
+    values = []
+    for c in columns:
+        values += [F.col(c), F.col(c).isNull()]
+    return [F.xxhash64(F.lit(1), *values).alias("_h1"), F.xxhash64(F.lit(2), *values).alias("_h2")]
+
+
 def round_trip_report(written: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Per filename: rows written, rows read back, and the two-way multiset difference."""
-    cols = written.columns
-    signed = written.select(*cols, F.lit(1).alias("_side")).unionByName(read_back.select(*cols, F.lit(-1).alias("_side")))
-    by_row = signed.groupBy(*cols).agg(
-        F.sum(F.when(F.col("_side") > 0, 1).otherwise(0)).alias("_written"),
-        F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_read"),
+    """Per filename: rows written, rows read back, and the two-way multiset difference.
+
+    Rows are compared by fingerprint: written rows count +1 and read-back rows
+    -1 per (filename, fingerprint), so only three narrow columns are shuffled,
+    and repeated rows collapse in the partial aggregation before the shuffle.
+    """
+    cols = [c for c in written.columns if c != "filename"]
+    sides = [(written, F.lit(1)), (read_back, F.lit(-1))]
+    signed = reduce(
+        DataFrame.unionByName,
+        [df.select("filename", *row_fingerprint(cols), side.alias("_side")) for df, side in sides],
+    )
+    by_row = signed.groupBy("filename", "_h1", "_h2").agg(
+        F.count(F.when(F.col("_side") > 0, 1)).alias("_written"),
+        F.count(F.when(F.col("_side") < 0, 1)).alias("_read"),
     )
     return by_row.groupBy("filename").agg(
         F.sum("_written").cast("bigint").alias("rows"),

@@ -22,6 +22,7 @@ stops at any point is therefore repeated from the ledger without duplicates.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -161,9 +162,11 @@ class Warehouse:
     def write_fact(self, fact: str, normalised: DataFrame, stems: list[str] | None = None) -> None:
         """Replace the partitions of every source file present in ``normalised``.
 
-        ``stems``, when given, lists every file of this load; each gets a
-        quarantine partition even without rejects, so a reload also clears
-        rejects that no longer apply.
+        ``stems``, when given, lists every file of this load.  A file that had
+        quarantined rows from an earlier load but has none now gets one
+        all-NULL marker row in its quarantine partition (hidden by the
+        ``*_rejected`` view), so its stale rejects are replaced too; files
+        without an earlier quarantine partition need no marker.
         """
         _, sort_cols = schemas.FACTS[fact]
         good = conform.accepted(normalised, fact)
@@ -173,10 +176,16 @@ class Warehouse:
         laid_out = good.hint("rebalance", "filename")
         laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
         bad = conform.rejected(normalised, fact)
-        if stems:
-            bad = bad.unionByName(self._quarantine_markers(fact, stems))
+        stale = sorted(set(stems or ()) & self.partitions(f"{fact}_quarantine"))
+        if stale:
+            bad = bad.unionByName(self._quarantine_markers(fact, stale))
         bad.sortWithinPartitions("filename").write.insertInto(self.name(f"{fact}_quarantine"), overwrite=True)
 
+    def partitions(self, table: str) -> set[str]:
+        """Filenames that have a partition in ``table`` (catalog metadata, no data read)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return {unquote(r[0].split("=", 1)[1]) for r in rows}
+
     def _quarantine_markers(self, fact: str, stems: list[str]) -> DataFrame:
         """One all-NULL row per file (reason NULL), hidden by the ``*_rejected`` view."""
         schema = self.table(f"{fact}_quarantine").schema
