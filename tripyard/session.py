@@ -45,7 +45,11 @@ def apply_runtime_defaults(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for this session."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        root = None
+    root = root or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
     return root.rstrip("/")
