@@ -116,3 +116,20 @@ def test_pagerank_matches_power_iteration(spark, sf001, duck):
     assert sorted(got) == nodes
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[z] - r[index[z]]) for z in nodes) < 1e-8
+
+
+def test_route_travel_time_rank_error(spark, sf001, duck):
+    rows = estimates.route_travel_time(spark, sf001).collect()
+    durations = duck.sql(
+        f"""{W} SELECT pickup_borough, dropoff_borough, hour(pickup_datetime) AS hour,
+        date_diff('microsecond', pickup_datetime, dropoff_datetime) / 6e7 AS minutes FROM all_trips"""
+    ).fetchall()
+    groups = {}
+    for pu, do, hour, minutes in durations:
+        if minutes is not None and 0 < minutes <= 1440:
+            groups.setdefault((pu, do, hour), []).append(minutes)
+    assert len(rows) == len(groups)
+    for r in rows:
+        vals = groups[(r.pickup_borough, r.dropoff_borough, r.hour)]
+        assert r.trips == len(vals)
+        assert _rank_ok(vals, r.p50_minutes, 0.5) and _rank_ok(vals, r.p90_minutes, 0.9), r

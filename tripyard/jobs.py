@@ -33,14 +33,14 @@ JOBS = {
             "tip_rate_by_payment", "airport_trip_summary", "congestion_surcharge_revenue", "hv_driver_pay_share",
             "shared_ride_match_rate", "wav_fulfilment_rate", "pickup_wait_time", "revenue_by_borough_month",
             "fare_component_mismatch", "speed_outliers", "daily_trips_weather", "weather_impact_summary",
-            "weather_gap_report", "licence_company_mismatch",
+            "weather_gap_report", "licence_company_mismatch", "borough_daily_trips",
         )
     },
     **{
         name: getattr(estimates, name)
         for name in (
             "approx_distinct_routes", "fare_quantiles_approx", "wait_time_percentiles", "frequent_zone_pairs_approx",
-            "zone_flow_rank",
+            "zone_flow_rank", "route_travel_time",
         )
     },
     **{name: getattr(models, name) for name in ("zone_demand_clusters", "fare_estimate_model", "tip_prediction_model")},

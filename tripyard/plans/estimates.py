@@ -103,3 +103,25 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranks = pagerank(nodes, edges)
     return ranks.select(F.col("id").cast("int").alias("location_id"), F.col("rank").alias("score"))
+
+
+def route_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile plausible trip minutes per borough pair and pickup hour.
+
+    Plausible trips last more than 0 and at most 1440 minutes; boroughs may be
+    NULL (unknown zones form their own group).
+    """
+    t = TripSource(spark, data_dir).all_trips(["pickup_borough", "dropoff_borough", "pickup_datetime", "dropoff_datetime"])
+    minutes = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 6e7
+    t = t.select("pickup_borough", "dropoff_borough", F.hour("pickup_datetime").alias("hour"), minutes.alias("minutes")).where(
+        (F.col("minutes") > 0) & (F.col("minutes") <= 1440)
+    )
+    q = F.percentile_approx("minutes", [0.5, 0.9], QUANTILE_ACCURACY)
+    return t.groupBy("pickup_borough", "dropoff_borough", "hour").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
+        "pickup_borough",
+        "dropoff_borough",
+        F.col("hour").cast("int").alias("hour"),
+        "trips",
+        F.col("_q")[0].alias("p50_minutes"),
+        F.col("_q")[1].alias("p90_minutes"),
+    )

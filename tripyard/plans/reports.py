@@ -477,3 +477,12 @@ def licence_company_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = t.join(licences, t["company"] == licences["_licensed_company"], "left")
     bad = ~F.col("hvfhs_license_num").eqNullSafe(F.col("licence"))
     return joined.where(bad).groupBy("filename", "hvfhs_license_num", "company").agg(_count().alias("rows"))
+
+
+def borough_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily trips per feed and pickup borough (NULL borough is a group), the base series for dashboards."""
+    src = TripSource(spark, data_dir)
+    t = src.all_trips(["pickup_borough", "pickup_datetime"])
+    return t.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "feed", "pickup_borough").agg(
+        _count().alias("trips")
+    )

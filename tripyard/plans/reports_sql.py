@@ -275,3 +275,8 @@ FROM fhvhv_n n LEFT JOIN licences l ON l.company = n.company
 WHERE n.hvfhs_license_num IS DISTINCT FROM l.licence
 GROUP BY ALL
 """
+
+BOROUGH_DAILY_TRIPS_SQL = f"""{_W}
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, feed, pickup_borough, count(*) AS trips
+FROM all_trips GROUP BY ALL
+"""
