@@ -1,7 +1,7 @@
 """Unit conversions of the daily weather view.
 
 The station reports inches, miles per hour and degrees Fahrenheit.  The
-constants and their left-to-right order are part of the view's contract, so
+constants and their left-to-right order are part of the view's definition, so
 they are written out and left to Catalyst's constant folding.  Inputs are
 widened to double first; NULL propagates and nothing is rounded.
 """
