@@ -6,6 +6,8 @@ import tempfile
 
 from tripyard.__main__ import main
 from tripyard.jobs import JOBS
+from tripyard.plans.trips import TripSource
+from tripyard.streaming.ingest import StreamingIngest
 
 
 def test_list_names_every_job(capsys):
@@ -27,3 +29,22 @@ def test_build_then_resume_finds_nothing(spark, sf0001):
     assert loaded > 0
     assert main(["build", "--data", sf0001, "--root", f"{root}/wh", "--database", "cli_wh"]) == 0
     assert spark.table("cli_wh.load_ledger").count() == loaded
+
+
+def test_stream_once_ingests_landed_files(spark, sf0001):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{sf0001}/fhvhv_feed.parquet")
+    name = sorted(set(table.column("source_file").to_pylist()))[0]
+    part = table.filter(pc.equal(table.column("source_file"), name)).drop_columns(["source_file"])
+    pq.write_table(part, os.path.join(landing, name))
+    assert main(["stream", "--landing", landing, "--data", sf0001, "--root", f"{root}/out", "--once"]) == 0
+    ingest = StreamingIngest.from_landing_folder(spark, f"{root}/out", landing, TripSource(spark, sf0001))
+    assert ingest.table("fhv_trips").count() + ingest.table("fhv_trips_quarantine").count() == part.num_rows
+    assert ingest.table("taxi_trips").count() == 0

@@ -4,6 +4,7 @@
     python -m tripyard run NAME --data DIR --out PATH [--format parquet|csv]
     python -m tripyard build --data DIR --root DIR [--database NAME] [--files-per-batch N]
     python -m tripyard build --landing DIR --zones CSV --bases CSV --weather CSV --root DIR [--staging DIR]
+    python -m tripyard stream --landing DIR (--data DIR | --zones CSV --bases CSV --weather CSV) --root DIR [--once]
 """
 
 from __future__ import annotations
@@ -33,6 +34,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--root", required=True, help="warehouse folder")
     build.add_argument("--database", default="trip_warehouse")
     build.add_argument("--files-per-batch", type=int, default=None)
+    stream = sub.add_parser("stream", help="ingest monthly files continuously as they land")
+    stream.add_argument("--landing", required=True, help="landing folder shared by the four feeds")
+    stream.add_argument("--data", help="folder holding the lookup tables as <table>.parquet")
+    stream.add_argument("--zones", help="headerless zone CSV")
+    stream.add_argument("--bases", help="base CSV with header")
+    stream.add_argument("--weather", help="weather CSV with header")
+    stream.add_argument("--root", required=True, help="folder for the streaming fact tables and checkpoints")
+    stream.add_argument("--max-files-per-trigger", type=int, default=4)
+    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     return p
 
 
@@ -55,6 +65,22 @@ def main(argv: list[str] | None = None) -> int:
     from tripyard.plans.trips import TripSource
     from tripyard.plans.warehouse import Warehouse
 
+    if args.command == "stream":
+        from tripyard.streaming.ingest import StreamingIngest
+
+        if args.data:
+            lookups = TripSource(spark, args.data)
+        else:
+            from tripyard.sources.landing import LandingTables
+
+            lookups = TripSource(spark, tables=LandingTables(spark, args.landing, args.zones, args.bases, args.weather))
+        ingest = StreamingIngest.from_landing_folder(spark, args.root, args.landing, lookups, args.max_files_per_trigger)
+        if args.once:
+            ingest.run_available()
+        else:
+            for query in ingest.start(available_now=False):
+                query.awaitTermination()
+        return 0
     if args.landing:
         from tripyard.sources.landing import LandingTables
 

@@ -150,7 +150,8 @@ class Warehouse:
             strict_unsigned(F.col("max_temperature"), "max_temperature", 255, "smallint").alias("max_temperature"),
             _signed_byte(F.col("min_temperature")).alias("min_temperature"),
         )
-        rows.repartitionByRange("observation_date").sortWithinPartitions("observation_date").write.insertInto(
+        # One row per observed day (plus corrections): bounded by the calendar, so one sorted file.
+        rows.coalesce(1).sortWithinPartitions("observation_date").write.insertInto(
             self.name("weather_observations"), overwrite=True
         )
 
