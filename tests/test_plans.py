@@ -41,3 +41,11 @@ def test_eligibility_filter_reaches_the_scan(spark, sf001):
 
 def test_aggregations_combine_before_the_shuffle(spark, sf001):
     assert "partial_count" in _executed(reports.borough_flow_matrix(spark, sf001))
+
+
+def test_quarantine_predicate_reaches_the_scan(spark, sf001):
+    from tripyard.operators import conform
+
+    plan = _formatted(conform.rejected(TripSource(spark, sf001).normalised("fhvhv"), "fhv_trips"))
+    assert "Or(IsNull(pickup_datetime),IsNull(dropoff_datetime))" in plan
+    assert "LessThan(trip_time,0)" in plan

@@ -6,9 +6,9 @@ range.  Loaded rows keep their values; times are truncated to whole
 milliseconds on the wall clock, the precision of the stored type.
 
 Accepted and rejected rows are two filters over the same plan.  The reject
-predicate is built only from raw columns, so Catalyst pushes it into the
-Parquet scan and the quarantine pass reads little more than footers when
-rejects are rare.
+predicate is plain NULL tests and comparisons on columns copied from the raw
+feed, so Catalyst pushes it into the Parquet scan and the quarantine pass
+skips row groups without rejects on their statistics.
 """
 
 from __future__ import annotations
@@ -36,6 +36,20 @@ def reject_reason(fact: str) -> Column:
     return reason
 
 
+def is_rejected(fact: str) -> Column:
+    """True exactly for the rows :func:`reject_reason` names, never NULL.
+
+    Written as plain NULL tests and comparisons on raw columns, so Catalyst
+    pushes it through the normaliser's projection into the Parquet scan and
+    row groups without a rejected row are skipped on their statistics.
+    """
+    cond = F.col("pickup_datetime").isNull() | F.col("dropoff_datetime").isNull()
+    if fact == "fhv_trips":
+        t = F.col("trip_time")
+        cond = cond | (t.isNotNull() & ((t < 0) | (t > UINT32_MAX)))
+    return cond
+
+
 def conformed_columns(fact: str) -> list[Column]:
     """The fact table's columns in table order, typed, with millisecond times.
 
@@ -57,14 +71,14 @@ def conformed_columns(fact: str) -> list[Column]:
 
 def accepted(normalised: DataFrame, fact: str) -> DataFrame:
     """Rows the fact table takes, conformed to its types."""
-    return normalised.where(reject_reason(fact).isNull()).select(*conformed_columns(fact))
+    return normalised.where(~is_rejected(fact)).select(*conformed_columns(fact))
 
 
 def rejected(normalised: DataFrame, fact: str) -> DataFrame:
     """Rows the fact table refuses, unchanged, with their reason last."""
     schema, _ = schemas.FACTS[fact]
     reason = reject_reason(fact)
-    return normalised.where(reason.isNotNull()).select(
+    return normalised.where(is_rejected(fact)).select(
         *[F.col(f.name) for f in schema.fields if f.name != "filename"], reason.alias("reason"), F.col("filename")
     )
 
