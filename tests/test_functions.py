@@ -97,3 +97,21 @@ def test_repeated_lookup_key_is_refused(spark):
     zones = spark.createDataFrame([(1, "EWR"), (1, "Queens")], "location_id int, borough string")
     with pytest.raises(ValueError, match="repeats"):
         checked_dimension(zones, "location_id", "zones")
+
+
+def test_row_fingerprint_follows_grouping_equality(spark):
+    from tripyard.functions.fingerprint import row_fingerprint
+
+    rows = [
+        (1, "x", None, 0.0),
+        (2, "x", None, -0.0),
+        (3, None, "x", 0.0),
+        (4, "x", None, float("nan")),
+        (5, "x", None, float("nan")),
+        (6, "x", "", 0.0),
+    ]
+    df = spark.createDataFrame(rows, "k int, a string, b string, v double")
+    fp = {r.k: (r._h1, r._h2) for r in df.select("k", *row_fingerprint(df, ["a", "b", "v"])).collect()}
+    assert fp[1] == fp[2]
+    assert fp[4] == fp[5]
+    assert len({fp[1], fp[3], fp[4], fp[6]}) == 4

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
 from tripyard.functions.files import feed_of
+from tripyard.functions.fingerprint import row_fingerprint
 from tripyard.plans.trips import TripSource
 from tripyard.plans.warehouse import FEEDS_OF_FACT, Warehouse
 from tripyard.session import new_shared_folder
@@ -27,20 +28,6 @@ def normalised_fact_rows(src: TripSource, fact: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [src.normalised(feed) for feed in FEEDS_OF_FACT[fact]])
 
 
-def row_fingerprint(columns: list[str]) -> list[Column]:
-    """Two independent 64-bit hashes of a row's values, NULL-aware.
-
-    Spark's hashes skip NULL values, so each column also contributes a NULL
-    flag; otherwise ``(NULL, 'x')`` and ``('x', NULL)`` would hash alike.
-    Equal rows always get equal fingerprints; unequal rows share one with
-    probability around 2^-128.
-    """
-    values = []
-    for c in columns:
-        values += [F.col(c), F.col(c).isNull()]
-    return [F.xxhash64(F.lit(1), *values).alias("_h1"), F.xxhash64(F.lit(2), *values).alias("_h2")]
-
-
 def round_trip_report(written: DataFrame, read_back: DataFrame) -> DataFrame:
     """Per filename: rows written, rows read back, and the two-way multiset difference.
 
@@ -52,7 +39,7 @@ def round_trip_report(written: DataFrame, read_back: DataFrame) -> DataFrame:
     sides = [(written, F.lit(1)), (read_back, F.lit(-1))]
     signed = reduce(
         DataFrame.unionByName,
-        [df.select("filename", *row_fingerprint(cols), side.alias("_side")) for df, side in sides],
+        [df.select("filename", *row_fingerprint(df, cols), side.alias("_side")) for df, side in sides],
     )
     by_row = signed.groupBy("filename", "_h1", "_h2").agg(
         F.count(F.when(F.col("_side") > 0, 1)).alias("_written"),
