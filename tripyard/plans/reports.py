@@ -62,15 +62,26 @@ def trips_by_feed_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.all_trips(["pickup_borough"]).groupBy("feed", "pickup_borough").agg(_count().alias("trips"))
 
 
+def _trips_per_file_month(src: TripSource) -> DataFrame:
+    """Trips per feed, source file and pickup month.
+
+    File names have low cardinality, so parsing their year and month on these
+    groups instead of on every trip costs almost nothing.
+    """
+    t = src.all_trips(["pickup_datetime", "filename"])
+    return t.groupBy("feed", "filename", month_start(F.col("pickup_datetime")).alias("month")).agg(
+        _count().alias("trips")
+    )
+
+
 def monthly_trips_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per feed and pickup month, and how many came in a later month's file."""
-    src = TripSource(spark, data_dir)
-    t = src.all_trips(["pickup_datetime", "filename"])
-    pickup_ym = month_index(F.year("pickup_datetime"), F.month("pickup_datetime"))
+    per = _trips_per_file_month(TripSource(spark, data_dir))
+    pickup_ym = month_index(F.year("month"), F.month("month"))
     file_ym = month_index(file_year("filename"), file_month("filename"))
-    return (
-        t.groupBy("feed", month_start(F.col("pickup_datetime")).alias("month"))
-        .agg(_count().alias("trips"), _count_if(pickup_ym < file_ym).alias("late_trips"))
+    return per.groupBy("feed", "month").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.coalesce(F.sum(F.when(pickup_ym < file_ym, F.col("trips"))), F.lit(0)).cast("bigint").alias("late_trips"),
     )
 
 
@@ -220,14 +231,13 @@ def trip_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed by how many months after the trip their file delivered them."""
-    src = TripSource(spark, data_dir)
-    t = src.all_trips(["pickup_datetime", "filename"])
+    per = _trips_per_file_month(TripSource(spark, data_dir))
     fy, fm = file_year("filename"), file_month("filename")
-    lag = month_index(fy, fm) - month_index(F.year("pickup_datetime"), F.month("pickup_datetime"))
+    lag = month_index(fy, fm) - month_index(F.year("month"), F.month("month"))
     return (
-        t.where(fy.isNotNull() & fm.isNotNull())
+        per.where(fy.isNotNull() & fm.isNotNull())
         .groupBy("feed", lag.cast("int").alias("lag_months"))
-        .agg(_count().alias("rows"))
+        .agg(F.sum("trips").cast("bigint").alias("rows"))
     )
 
 
