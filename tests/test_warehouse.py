@@ -177,3 +177,19 @@ def test_reload_clears_rejects_that_no_longer_apply(spark, sf0001):
     assert wh.table("fhv_trips").where(F.col("filename") == stem).count() == before
     others = wh.table("fhv_trips_rejected").where(F.col("filename") != stem).count()
     assert others == wh.table("fhv_trips_quarantine").where("reason IS NOT NULL AND filename <> '%s'" % stem).count()
+
+
+def test_reload_with_every_row_rejected_leaves_no_old_rows(spark, sf0001):
+    src = TripSource(spark, sf0001)
+    wh = W.Warehouse.fresh(spark, "test-all-rejected")
+    wh.create()
+    wh.write_fact("taxi_trips", src.normalised("green"))
+    stem = wh.table("taxi_trips").select("filename").orderBy("filename").first().filename
+    file_name = f"{stem}.parquet"
+    others = wh.table("taxi_trips").where(F.col("filename") != stem).count()
+    # The same month again, but every made-up row now lacks its drop-off time.
+    broken = src.tables.feed("green").withColumn("lpep_dropoff_datetime", F.lit(None).cast("timestamp_ntz"))
+    wh.reload_file(src, W.SourceFile(file_name, stem, "green"), broken)
+    assert wh.table("taxi_trips").where(F.col("filename") == stem).count() == 0
+    assert wh.table("taxi_trips_rejected").where(F.col("filename") == stem).count() > 0
+    assert wh.table("taxi_trips").where(F.col("filename") != stem).count() == others

@@ -163,13 +163,17 @@ class Warehouse:
     def write_fact(self, fact: str, normalised: DataFrame, stems: list[str] | None = None) -> None:
         """Replace the partitions of every source file present in ``normalised``.
 
-        ``stems``, when given, lists every file of this load.  A file that had
-        quarantined rows from an earlier load but has none now gets one
+        ``stems``, when given, lists every file of this load.  Files that
+        already have fact rows from an earlier load are emptied first, so a
+        file whose rows are now all rejected keeps none of its old rows.  A
+        file that had quarantined rows before but has none now gets one
         all-NULL marker row in its quarantine partition (hidden by the
         ``*_rejected`` view), so its stale rejects are replaced too; files
-        without an earlier quarantine partition need no marker.
+        without an earlier partition need neither.
         """
         _, sort_cols = schemas.FACTS[fact]
+        for stem in sorted(set(stems or ()) & self.partitions(fact)):
+            self._empty_partition(fact, stem)
         good = conform.accepted(normalised, fact)
         # Rebalance by file: adaptive execution merges small files' rows into
         # one task and splits a file too big for one task, with no sampling
@@ -182,6 +186,19 @@ class Warehouse:
             bad = bad.unionByName(self._quarantine_markers(fact, stale))
         bad.sortWithinPartitions("filename").write.insertInto(self.name(f"{fact}_quarantine"), overwrite=True)
 
+    def _empty_partition(self, table: str, stem: str) -> None:
+        """Replace one file's partition with no rows (a static partition overwrite).
+
+        Used before a reload, so that a file whose new rows are all rejected
+        does not keep its earlier rows; files with rows are rewritten right after.
+        """
+        columns = [f for f in self.table(table).schema.fields if f.name != "filename"]
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (filename = :stem) SELECT {empty} WHERE false",
+            args={"stem": stem},
+        )
+
     def partitions(self, table: str) -> set[str]:
         """Filenames that have a partition in ``table`` (catalog metadata, no data read)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
