@@ -193,3 +193,21 @@ def test_reload_with_every_row_rejected_leaves_no_old_rows(spark, sf0001):
     assert wh.table("taxi_trips").where(F.col("filename") == stem).count() == 0
     assert wh.table("taxi_trips_rejected").where(F.col("filename") == stem).count() > 0
     assert wh.table("taxi_trips").where(F.col("filename") != stem).count() == others
+
+
+def test_time_range_reads_only_overlapping_files(spark, sf0001):
+    import datetime as dt
+
+    src = TripSource(spark, sf0001)
+    wh = W.Warehouse.fresh(spark, "test-range")
+    wh.run(src)
+    start, end = dt.datetime(2021, 3, 1), dt.datetime(2021, 3, 8)
+    got = wh.trips_between("taxi_trips", start, end)
+    everything = wh.table("taxi_trips").where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, everything.collect()), key=repr)
+    assert got.count() > 0
+    files_read = {r.filename for r in got.select("filename").distinct().collect()}
+    all_files = {r.filename for r in wh.table("taxi_trips").select("filename").distinct().collect()}
+    assert files_read < all_files
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "partition" in plan.lower()

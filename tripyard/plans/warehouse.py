@@ -62,7 +62,7 @@ FROM {{weather}}
 
 LEDGER_DDL = (
     "file_name string, filename string, feed string, rows_loaded bigint, rows_rejected bigint, "
-    "load_id string, loaded_at timestamp_ntz"
+    "load_id string, loaded_at timestamp_ntz, min_pickup timestamp_ntz, max_pickup timestamp_ntz"
 )
 
 
@@ -211,11 +211,19 @@ class Warehouse:
         return marks.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields if f.name != "filename"], "filename")
 
     def rows_per_file(self, table: str, stems: list[str]) -> DataFrame:
-        """Row counts per filename of ``table``, read from only those partitions."""
+        """Row counts and pickup-time span per filename of ``table``, read from only those partitions."""
         t = self.table(table)
         if table.endswith("_quarantine"):
             t = t.where(F.col("reason").isNotNull())
-        return t.where(F.col("filename").isin(stems)).groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
+        return (
+            t.where(F.col("filename").isin(stems))
+            .groupBy("filename")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.min("pickup_datetime").alias("min_pickup"),
+                F.max("pickup_datetime").alias("max_pickup"),
+            )
+        )
 
     # Loads -------------------------------------------------------------------
 
@@ -252,7 +260,10 @@ class Warehouse:
             if not stems:
                 continue
             loaded = self.rows_per_file(fact, stems).withColumnRenamed("rows", "rows_loaded")
-            rejected = self.rows_per_file(f"{fact}_quarantine", stems).withColumnRenamed("rows", "rows_rejected")
+            rejected = (
+                self.rows_per_file(f"{fact}_quarantine", stems)
+                .select("filename", F.col("rows").alias("rows_rejected"))
+            )
             counts.append(
                 F.broadcast(listing.where(F.col("feed").isin(list(feeds))))
                 .join(loaded, "filename", "left")
@@ -266,6 +277,8 @@ class Warehouse:
             F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
             F.lit(load_id).alias("load_id"),
             F.localtimestamp().cast("timestamp_ntz").alias("loaded_at"),
+            "min_pickup",
+            "max_pickup",
         )
         ledger.coalesce(1).write.insertInto(self.name("load_ledger"))
 
@@ -318,6 +331,26 @@ class Warehouse:
         self.write_fact(fact, rows, [source.stem])
         self._record([source], uuid.uuid4().hex)
 
+    def trips_between(self, fact: str, start, end) -> DataFrame:
+        """Rows of ``fact`` with ``start <= pickup_datetime < end``, reading only files that can hold them.
+
+        Each file's pickup span comes from its latest ledger row; only files
+        whose span overlaps the range are read (partition pruning on
+        ``filename``), so late rows and clock faults are still found.
+        """
+        ledger = self.table("load_ledger").where(F.col("rows_loaded") > 0)
+        latest = ledger.groupBy("filename").agg(
+            F.max_by(F.struct("min_pickup", "max_pickup"), F.col("loaded_at")).alias("_span")
+        )
+        lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+        # One row per loaded file: file metadata, not trip data.
+        files = [
+            r.filename
+            for r in latest.where((F.col("_span.min_pickup") < hi) & (F.col("_span.max_pickup") >= lo)).collect()
+        ]
+        pickup = F.col("pickup_datetime")
+        return self.table(fact).where(F.col("filename").isin(files) & (pickup >= lo) & (pickup < hi))
+
     def file_counts(self) -> DataFrame:
         """Rows per fact table and filename, read from the tables."""
         parts = [
