@@ -27,7 +27,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -342,7 +342,7 @@ class Warehouse:
         latest = ledger.groupBy("filename").agg(
             F.max_by(F.struct("min_pickup", "max_pickup"), F.col("loaded_at")).alias("_span")
         )
-        lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+        lo, hi = _wall_clock(start), _wall_clock(end)
         # One row per loaded file: file metadata, not trip data.
         files = [
             r.filename
@@ -362,6 +362,12 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts)
 
 
+def _wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal from a datetime or text, never shifted by the session zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def _signed_byte(c):
     v = c.cast("double")
     bad = (v < -128) | (v > 127)
