@@ -44,9 +44,12 @@ def checked_dimension(df: DataFrame, key: str | list[str], name: str, limit: int
     is remembered per session and plan, so repeated queries pay the check once.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    cache_key = (id(df.sparkSession), df.semanticHash(), tuple(keys), limit)
-    if cache_key in _checked:
-        return _checked[cache_key]
+    session = df.sparkSession
+    cache_key = (df.semanticHash(), tuple(keys), limit)
+    cached = _checked.get(cache_key)
+    # Only reuse a check made in this very session; a new session re-checks.
+    if cached is not None and cached[0] is session:
+        return cached[1]
     all_keyed = F.lit(True)
     for k in keys:
         all_keyed = all_keyed & F.col(k).isNotNull()
@@ -60,7 +63,7 @@ def checked_dimension(df: DataFrame, key: str | list[str], name: str, limit: int
     if stats["distinct_keys"] != stats["keyed"]:
         raise ValueError(f"{name}: {', '.join(keys)} repeats; a lookup needs one row per key")
     dim = Dimension(df, int(stats["rows"]), int(stats["rows"]) <= limit)
-    _checked[cache_key] = dim
+    _checked[cache_key] = (session, dim)
     return dim
 
 
