@@ -336,7 +336,9 @@ class Warehouse:
 
         Each file's pickup span comes from its latest ledger row; only files
         whose span overlaps the range are read (partition pruning on
-        ``filename``), so late rows and clock faults are still found.
+        ``filename``), so late rows and clock faults are still found.  Files
+        reach the ledger through :meth:`run` and :meth:`reload_file`; rows
+        written with a bare :meth:`write_fact` are not covered.
         """
         ledger = self.table("load_ledger").where(F.col("rows_loaded") > 0)
         latest = ledger.groupBy("filename").agg(
