@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
 from tripyard.llm.labelled import keep_possible
+from tripyard.llm.storage import saved
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 FREQUENCY_BITS = 18
@@ -36,10 +36,12 @@ MOST_MATCHES = 8
 SHINGLE_COST = 4.0
 CACHED_WORDS = 1_000_000
 
+MEMBER = ("set_id", "size", "matches", "place")
+
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = self[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
         return value
 
 
@@ -59,7 +61,7 @@ def shingle_set(text: str | None, width: int, known: WordHashes) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     if len(known) > CACHED_WORDS:
         known.clear()
-    hashes = np.array([known[w] for w in words], dtype=np.uint64)
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words)).view(np.uint64)
     run = min(width, len(words))
     mixed = np.full(len(words) - run + 1, run, dtype=np.uint64)
     for k in range(run):
@@ -114,7 +116,7 @@ def _shingle_frequency(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarr
             yield rows(None, None, None, used, counts[used])
 
     schema = "doc_id bigint, set_id bigint, n_shingles bigint, slot bigint, n bigint"
-    found = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(summarise, schema).checkpoint()
+    found = saved(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(summarise, schema), "shingle-sets")
     counted = found.where("slot IS NOT NULL").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(1 << FREQUENCY_BITS)
     frequency[counted["slot"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy()
@@ -124,10 +126,10 @@ def _shingle_frequency(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarr
 
 
 def _shared_prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Prefix shingles that several sets have, with the set, its size, and the shingle's place in its order.
+    """Prefix shingles that several texts have: (shingle, common, member), once per set.
 
-    ``low`` and ``hub`` name two sets that have the shingle; the hub is the one made
-    most of common shingles, as the text is that others were copied from.
+    A member is a set with its size, the matches it asks for and the shingle's place
+    in its order; ``common`` tells how common its shingles are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
@@ -159,18 +161,57 @@ def _shared_prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "shingle bigint, place int, set_id bigint, size int, matches int, common float"
-    rows = docs.select("text").mapInArrow(prefixes, schema).checkpoint()
-    several = (
-        rows.groupBy("shingle")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max(F.struct("common", "set_id"))["set_id"].alias("hub"))
-        .where("low <> high")
-        .drop("high")
+    rows = saved(docs.select("text").mapInArrow(prefixes, schema), "prefixes")
+    repeated = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
+    shared_rows = keep_possible(rows, repeated, "shingle").dropDuplicates(["shingle", "set_id"])
+    return saved(shared_rows.select("shingle", "common", F.struct(*MEMBER).alias("member")), "shared-prefixes")
+
+
+NEEDED = "least(a.matches, b.matches)"
+
+
+def _least(percent: int) -> str:
+    return f"(({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent})"
+
+
+def _plausible(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set ids that may be similar enough, from members ``a`` and ``b`` met at shingles they share.
+
+    ``least`` is the overlap that two sets of these sizes need.  The shared shingles
+    must come early enough in both to leave room for it, there must be as many as the
+    pair asks for, and what follows the last of them must be long enough to make it up.
+    """
+    least = _least(percent)
+    return (
+        met.where(f"a.place < a.size - {least} + {NEEDED} AND b.place < b.size - {least} + {NEEDED}")
+        .groupBy(F.least("a.set_id", "b.set_id").alias("a_id"), F.greatest("a.set_id", "b.set_id").alias("b_id"))
+        .agg(
+            F.count(F.lit(1)).alias("shared"),
+            F.first(F.expr(NEEDED)).alias("needed"),
+            F.first(F.expr(least)).alias("least"),
+            F.min(F.expr("if(a.set_id < b.set_id, a.size - a.place, b.size - b.place) - 1")).alias("after_a"),
+            F.min(F.expr("if(a.set_id < b.set_id, b.size - b.place, a.size - a.place) - 1")).alias("after_b"),
+        )
+        .where("shared >= needed AND shared + least(after_a, after_b) >= least")
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     )
-    return rows.drop("common").join(several, "shingle").dropDuplicates(["shingle", "set_id"]).checkpoint()
 
 
-def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of the sets named in ``ids``, each once."""
+def _star_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Each set with two others of every shingle it shares.
+
+    One is the set made most of common shingles, as a text is that others were copied
+    from.  Some plausible pairs are missed here; they come up among the open ones.
+    """
+    centres = prefixes.groupBy("shingle").agg(
+        F.max(F.struct("common", "member"))["member"].alias("hub"), F.min("member").alias("low")
+    )
+    met = prefixes.join(centres, "shingle").select(F.col("member").alias("a"), F.explode(F.array("hub", "low")).alias("b"))
+    return _plausible(met.where("a.set_id <> b.set_id"), percent)
+
+
+def _sets(docs: DataFrame, documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of the sets in ``pairs``, each once; only documents that have them are read as text."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
@@ -182,8 +223,12 @@ def _sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 ["set_id", "shingles"],
             )
 
-    built = docs.select("text").mapInArrow(build, "set_id bigint, shingles binary")
-    return keep_possible(built, ids, "set_id").join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]).checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = documents.join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    built = keep_possible(docs.select("doc_id", "text"), owners, "doc_id").select("text").mapInArrow(
+        build, "set_id bigint, shingles binary"
+    )
+    return saved(built.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -213,44 +258,33 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Candidates that lie in different components.
+    """Plausible pairs that lie in different components.
 
     For each shingle, only sets outside its largest component look for partners.
-    ``least`` is the overlap that two sets of these sizes need: the shared shingles
-    must come early enough in both to leave room for it, and what follows the last of
-    them must be long enough to make it up.
     """
-    placed = prefixes.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "place", "set_id", "size", "matches", F.coalesce("component", "set_id").alias("component")
-    ).checkpoint()
+    placed = (
+        prefixes.withColumn("node", F.col("member.set_id"))
+        .join(components, "node", "left")
+        .select("shingle", "member", F.coalesce("component", "node").alias("component"))
+    )
     largest = (
         placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("kinds"))
-        .where("kinds > 1").drop("kinds")
+        .groupBy("shingle")
+        .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("kinds"))
+        .where("kinds > 1")
+        .drop("kinds")
     )
-    mixed = placed.join(largest, "shingle").withColumn("minor", F.expr("component <> largest")).checkpoint()
-    least = f"(({percent} * (a.size + b.size) + {99 + percent}) div {100 + percent})"
-    needed = "least(a.matches, b.matches)"
-    met = mixed.where("minor").alias("a").join(
-        mixed.alias("b"),
+    mixed = saved(placed.join(largest, "shingle").withColumn("minor", F.expr("component <> largest")), "open-shingles")
+    a, b = (mixed.withColumnRenamed("member", name).alias(f"of_{name}") for name in ("a", "b"))
+    met = a.where("minor").join(
+        b,
         F.expr(
-            "a.shingle = b.shingle AND a.component <> b.component AND (NOT b.minor OR a.set_id < b.set_id)"
-            f" AND a.place < a.size - {least} + {needed} AND b.place < b.size - {least} + {needed}"
+            "of_a.shingle = of_b.shingle AND of_a.component <> of_b.component AND (NOT of_b.minor OR a.set_id < b.set_id)"
+            f" AND 100 * a.size >= {percent} * b.size AND 100 * b.size >= {percent} * a.size"
+            f" AND a.place < a.size - {_least(percent)} + {NEEDED} AND b.place < b.size - {_least(percent)} + {NEEDED}"
         ),
     )
-    return (
-        met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-        .agg(
-            F.count(F.lit(1)).alias("shared"),
-            F.first(F.expr(needed)).alias("needed"),
-            F.first(F.expr(least)).alias("least"),
-            F.min(F.expr("a.size - a.place - 1")).alias("left_after"),
-            F.min(F.expr("b.size - b.place - 1")).alias("right_after"),
-        )
-        .where("shared >= needed AND shared + least(left_after, right_after) >= least")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    return _plausible(met.select("a", "b"), percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -264,14 +298,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     documents, frequency = _shingle_frequency(docs, width)
     prefixes = _shared_prefixes(docs, frequency, width, percent)
-    sets = _sets(docs, prefixes.select("set_id").distinct(), width)
-    ends = F.explode(F.array("low", "hub"))
-    first = prefixes.select("set_id", ends.alias("other")).where("set_id <> other").select(
-        F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
-    ).distinct()
-    links = _links(first, sets, percent)
-    found = _links(_open_pairs(prefixes, connected_components(links), percent), sets, percent)
-    components = connected_components(links.unionByName(found)).withColumnRenamed("node", "set_id")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "pairs")
+        return _links(pairs, _sets(docs, documents, pairs, width), percent)
+
+    first = links(_star_pairs(prefixes, percent))
+    rest = links(_open_pairs(prefixes, connected_components(first), percent))
+    components = connected_components(first.unionByName(rest)).withColumnRenamed("node", "set_id")
     placed = documents.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("set_id IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(

@@ -10,6 +10,9 @@ import re
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from tripyard.session import new_shared_folder
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -20,3 +23,10 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
 
 def new_name(folder: str, part: int, suffix: str) -> str:
     return f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:12]}{suffix}"
+
+
+def saved(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows once to the shared folder and go on from there, in far less space than a checkpoint takes."""
+    folder = new_shared_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
