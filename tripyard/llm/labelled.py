@@ -7,13 +7,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 25
+FILTER_BITS = 24
 
 
 def keep_possible(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` may be in ``ids``; none that is in it goes.
 
-    The ids set bits of one array of fixed size (4 MB), which every task gets.  With
+    The ids set bits of one array of fixed size (2 MB), which every task gets.  With
     far more ids than bits it lets more rows through, and the exact join that
     follows is as right as ever.
     """
@@ -24,16 +24,17 @@ def keep_possible(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     at = place(F.col(column))
     words = (
         ids.select(at.alias("at"))
-        .groupBy(F.shiftright("at", 5).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 31 as int))")).alias("bits"))
+        .groupBy(F.shiftright("at", 6).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits"))
         .toPandas()
     )
-    table = np.zeros(1 << (FILTER_BITS - 5), dtype="<u4")
+    table = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")
     table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast(np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool))
+    shared = rows.sparkSession.sparkContext.broadcast(table.view(np.uint8))
 
     def known(places: pd.Series) -> pd.Series:
-        return pd.Series(shared.value[places.to_numpy()])
+        at = places.to_numpy()
+        return pd.Series(((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool))
 
     return rows.where(F.pandas_udf(known, "boolean")(at))
 

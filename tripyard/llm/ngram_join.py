@@ -34,7 +34,7 @@ FREQUENCY_BITS = 18
 MOST_MATCHES = 8
 # Cost of one more prefix shingle, in candidates to compare.
 SHINGLE_COST = 4.0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 MEMBER = ("set_id", "size", "matches", "place")
 
@@ -163,7 +163,7 @@ def _shared_prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent
     schema = "shingle bigint, place int, set_id bigint, size int, matches int, common float"
     rows = saved(docs.select("text").mapInArrow(prefixes, schema), "prefixes")
     repeated = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    shared_rows = keep_possible(rows, repeated, "shingle").dropDuplicates(["shingle", "set_id"])
+    shared_rows = rows.join(repeated, "shingle", "left_semi").dropDuplicates(["shingle", "set_id"])
     return saved(shared_rows.select("shingle", "common", F.struct(*MEMBER).alias("member")), "shared-prefixes")
 
 
@@ -225,9 +225,10 @@ def _sets(docs: DataFrame, documents: DataFrame, pairs: DataFrame, width: int) -
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     owners = documents.join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    built = keep_possible(docs.select("doc_id", "text"), owners, "doc_id").select("text").mapInArrow(
-        build, "set_id bigint, shingles binary"
-    )
+    owners = owners.select(F.col("doc_id").alias("owner")).distinct()
+    texts = keep_possible(docs.select("doc_id", "text"), owners.select(F.col("owner").alias("doc_id")), "doc_id")
+    texts = texts.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
+    built = texts.select("text").mapInArrow(build, "set_id bigint, shingles binary")
     return saved(built.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
 
 

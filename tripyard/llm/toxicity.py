@@ -36,11 +36,13 @@ DISCOUNT = 0.75
 SHARED_WEIGHT = 2.0
 # Every fourth labelled document, but no more than this many, is left to fit the curve.
 CALIBRATION_ROWS = 4000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 50_000
+DOCUMENTS_AT_ONCE = 200
 
 WORD = re.compile(r"[^\W\d_]+")
 START, END = b" ", b"\n"
-GRAMS = "gram int, context int, suffix int, toxic double, ordinary double"
+GRAMS = "gram int, context int, suffix int, toxic float, ordinary float"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -69,30 +71,33 @@ def letter_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return slots, depth, word
 
 
-def count_grams(counts: dict[str, list[int]]) -> pd.DataFrame:
-    """How often each class writes each sequence, from {word: [ordinary, toxic]}."""
-    size = ORDERS << SLOT_BITS
-    totals = np.zeros((2, size))
-    context, suffix = np.zeros(size, dtype=np.int32), np.zeros(size, dtype=np.int32)
-    words = list(counts)
-    for at in range(0, len(words), 50_000):
-        part = words[at : at + 50_000]
-        weights = np.array([counts[w] for w in part], dtype=np.float64)
-        slots, depth, word = letter_grams(part)
+class GramCounts:
+    """How often each class writes each letter sequence, in arrays of fixed size."""
+
+    def __init__(self) -> None:
+        size = ORDERS << SLOT_BITS
+        self.totals = np.zeros((2, size), dtype=np.float32)
+        self.context, self.suffix = np.zeros(size, dtype=np.int32), np.zeros(size, dtype=np.int32)
+
+    def add(self, counts: dict[str, list[int]]) -> None:
+        """Count the sequences of {word: [ordinary, toxic]}."""
+        weights = np.array(list(counts.values()), dtype=np.float32)
+        slots, depth, word = letter_grams(list(counts))
         for k in range(ORDERS):
             here = np.flatnonzero((depth >= k) & (depth > 0))
             grams = slots[k, here]
             for label in (0, 1):
-                np.add.at(totals[label], grams, weights[word[here], label])
+                np.add.at(self.totals[label], grams, weights[word[here], label])
             # The context is the sequence one byte earlier; at order 0 it is empty.
-            context[grams] = slots[k - 1, here - 1] if k else 0
-            # A sequence that starts its word has no longer context: it stands for itself.
-            suffix[grams] = np.where(depth[here] >= k, slots[k - 1, here], 0) if k else 0
-    seen = np.flatnonzero(totals.sum(axis=0))
-    return pd.DataFrame(
-        {"gram": seen.astype(np.int32), "context": context[seen], "suffix": suffix[seen],
-         "toxic": totals[1, seen], "ordinary": totals[0, seen]}
-    )
+            self.context[grams] = slots[k - 1, here - 1] if k else 0
+            self.suffix[grams] = slots[k - 1, here] if k else 0
+
+    def rows(self) -> pd.DataFrame:
+        seen = np.flatnonzero(self.totals.sum(axis=0))
+        return pd.DataFrame(
+            {"gram": seen.astype(np.int32), "context": self.context[seen], "suffix": self.suffix[seen],
+             "toxic": self.totals[1, seen], "ordinary": self.totals[0, seen]}
+        )
 
 
 @dataclass
@@ -149,12 +154,15 @@ def kneser_ney(grams: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def document_evidence(texts: list[str | None], model: ToxicityModel, known: dict[str, float]) -> np.ndarray:
     """Per document: the ratio of its most telling word, and the mean ratio per word."""
+    if len(texts) > DOCUMENTS_AT_ONCE:
+        parts = range(0, len(texts), DOCUMENTS_AT_ONCE)
+        return np.concatenate([document_evidence(texts[at : at + DOCUMENTS_AT_ONCE], model, known) for at in parts])
     split = [Counter(words_of(t)) for t in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
     new = list({w for words in split for w in words} - known.keys())
-    for at in range(0, len(new), 50_000):
-        part = new[at : at + 50_000]
+    for at in range(0, len(new), WORDS_AT_ONCE):
+        part = new[at : at + WORDS_AT_ONCE]
         known.update(zip(part, model.compare(part).tolist()))
     evidence = np.zeros((len(texts), 2))
     for i, words in enumerate(split):
@@ -188,13 +196,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counted = marked.join(left_out, "doc_id", "left_anti")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[str, list[int]] = {}
+        grams, counts = GramCounts(), {}
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 for word, n in Counter(words_of(text)).items():
                     counts.setdefault(word, [0, 0])[label] += n
+                if len(counts) > WORDS_AT_ONCE:
+                    grams.add(counts)
+                    counts = {}
         if counts:
-            yield count_grams(counts)
+            grams.add(counts)
+        yield grams.rows()
 
     texts = docs.select("doc_id", "text")
     table = (
