@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.operators.lookups import checked_dimension
 from tripyard.plans import warehouse as W
 from tripyard.plans.trips import TripSource
 
@@ -116,7 +117,7 @@ def test_zone_dimension_rejects_repeated_ids(spark):
     zones = spark.createDataFrame([(1, "EWR", "a"), (1, "Queens", "b")], "location_id int, borough string, zone string")
     with pytest.raises(ValueError, match="repeats"):
         wh.load_zones(zones)
-    assert wh.is_empty("taxi_zones")
+    assert wh.table("taxi_zones").isEmpty()
 
 
 def test_zone_dimension_keeps_values(spark, sf0001):
@@ -211,3 +212,42 @@ def test_time_range_reads_only_overlapping_files(spark, sf0001):
     assert files_read < all_files
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partition" in plan.lower()
+
+
+def _one_month(spark, sf0001, purpose):
+    src = TripSource(spark, sf0001)
+    wh = W.Warehouse.fresh(spark, purpose)
+    wh.create()
+    raw = src.tables.feed("green")
+    name = raw.where(F.col("source_file").endswith(".parquet")).select(F.min("source_file")).first()[0]
+    return src, wh, W.SourceFile(name, name.removesuffix(".parquet"), "green"), raw.where(F.col("source_file") == name)
+
+
+def test_failed_reload_keeps_the_old_rows_and_is_done_again(spark, sf0001):
+    src, wh, month, raw = _one_month(spark, sf0001, "test-failed-reload")
+    wh.reload_file(src, month, raw)
+    before = sorted(map(repr, wh.table("taxi_trips").collect()))
+    assert before
+    with pytest.raises(Exception):
+        wh.reload_file(src, month, raw.withColumn("VendorID", F.lit(-1).cast("bigint")))
+    assert sorted(map(repr, wh.table("taxi_trips").collect())) == before
+    latest = wh.table("load_ledger").orderBy(F.desc("loaded_at")).first()
+    assert latest.file_name == month.file_name and latest.rows_loaded is None
+
+
+def test_files_with_one_stem_are_refused_before_any_write(spark, sf0001):
+    wh = W.Warehouse.fresh(spark, "test-shared-stem")
+    wh.create()
+    stem = "green_tripdata_2019-02"
+    with pytest.raises(ValueError, match="share a stem"):
+        wh._refuse_shared_stems([W.SourceFile(f"{stem}.parquet", stem, "green"), W.SourceFile(f"{stem}.v2.parquet", stem, "green")])
+
+
+def test_replaced_lookup_is_checked_again_in_the_same_session(spark, tmp_path):
+    path = str(tmp_path / "zones")
+    zones = "location_id int, borough string, zone string"
+    spark.createDataFrame([(1, "EWR", "a")], zones).write.parquet(path)
+    checked_dimension(spark.read.parquet(path), "location_id", "zones")
+    spark.createDataFrame([(1, "EWR", "a"), (1, "Queens", "b")], zones).write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="repeats"):
+        checked_dimension(spark.read.parquet(path), "location_id", "zones")

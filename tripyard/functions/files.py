@@ -56,12 +56,11 @@ def file_year(name: Column | str) -> Column:
 def file_month(name: Column | str) -> Column:
     """Month spelled by the name: the run of digits right after the first '-'.
 
-    NULL when the name has no '-' or no digit follows it.
+    NULL when the name has no '-', no digit follows it, or the number is no integer.
     """
     n = _col(name)
-    after = F.substring(n, F.instr(n, "-") + 1, 1_000_000)
-    digits = F.regexp_extract(after, r"\A([0-9]{1,9})", 1)
-    return F.when((F.instr(n, "-") > 0) & (digits != ""), digits.cast("int"))
+    digits = F.regexp_extract(n, r"\A[^-]*-([0-9]+)", 1)
+    return F.when(digits != "", digits.try_cast("int"))
 
 
 def is_loadable(name: Column | str) -> Column:

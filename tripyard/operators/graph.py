@@ -50,7 +50,6 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     block: int = 10,
-    max_iterations: int = 10_000,
 ) -> DataFrame:
     """PageRank of ``nodes`` (column ``id``) over ``weighted_edges`` (``src``, ``dst``, ``weight``).
 
@@ -70,13 +69,10 @@ def pagerank(
         .checkpoint()
     )
     state = nodes.select("id", F.lit(None).cast("double").alias("prev_rank"), F.lit(1.0 / n).alias("rank"))
-    done = 0
-    while done < max_iterations:
+    while True:
         for _ in range(block):
             state = _step(state, edges, n, damping)
-        done += block
         state = state.checkpoint()
         change = state.select(F.max(F.abs(F.col("rank") - F.col("prev_rank")))).first()[0]
         if change is not None and change <= tolerance:
-            break
-    return state.select("id", "rank")
+            return state.select("id", "rank")

@@ -1,10 +1,8 @@
 """Dimension lookups: zones to boroughs, dispatching bases to companies.
 
 Trips are enriched with many-to-one left joins against small dimensions.  A
-dimension is validated once (its key must be unique, or the join would
-multiply trips) and broadcast only when that same check proves its row count
-is within :data:`BROADCAST_ROW_LIMIT`; a larger one falls back to a shuffled
-join that adaptive execution can still turn into a broadcast at run time.
+dimension's key is checked to be unique whenever it is used, or the join would
+multiply trips.  Spark decides by its size whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -14,57 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.  Zone and base
-# lookups hold hundreds of rows; a million short rows stays well inside the
-# default broadcast size on any executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 OTHER = "other"
 
-_checked: dict = {}
-
-
 @dataclass(frozen=True)
 class Dimension:
-    """A validated lookup table and whether it is small enough to broadcast."""
+    """A lookup table whose key was checked to be unique."""
 
     df: DataFrame
-    rows: int
-    broadcastable: bool
-
-    def hinted(self, projected: DataFrame) -> DataFrame:
-        """``projected`` (a projection of :attr:`df`) with a broadcast hint if proven small."""
-        return F.broadcast(projected) if self.broadcastable else projected
 
 
-def checked_dimension(df: DataFrame, key: str | list[str], name: str, limit: int = BROADCAST_ROW_LIMIT) -> Dimension:
-    """Validate that ``key`` is unique in ``df`` and measure it, in one small job.
+def checked_dimension(df: DataFrame, key: str | list[str], name: str) -> Dimension:
+    """Check in one small job that ``key`` is unique in ``df`` as it is now.
 
-    Raises ``ValueError`` naming the table when a key value repeats.  The result
-    is remembered per session and plan, so repeated queries pay the check once.
+    Raises ``ValueError`` naming the table when a key value repeats.  Rows with a
+    NULL key never match a join and may repeat.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    session = df.sparkSession
-    cache_key = (df.semanticHash(), tuple(keys), limit)
-    cached = _checked.get(cache_key)
-    # Only reuse a check made in this very session; a new session re-checks.
-    if cached is not None and cached[0] is session:
-        return cached[1]
-    all_keyed = F.lit(True)
-    for k in keys:
-        all_keyed = all_keyed & F.col(k).isNotNull()
-    # count_distinct skips rows with a NULL key; such rows never match a join,
-    # so only keyed rows are compared with the number of distinct keys.
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(all_keyed, F.lit(1))).alias("keyed"),
-        F.count_distinct(*[F.col(k) for k in keys]).alias("distinct_keys"),
-    ).first()
-    if stats["distinct_keys"] != stats["keyed"]:
+    repeated = df.dropna(subset=keys).groupBy(*keys).count().where("count > 1")
+    if not repeated.isEmpty():
         raise ValueError(f"{name}: {', '.join(keys)} repeats; a lookup needs one row per key")
-    dim = Dimension(df, int(stats["rows"]), int(stats["rows"]) <= limit)
-    _checked[cache_key] = (session, dim)
-    return dim
+    return Dimension(df)
 
 
 def zone_dimension(zones: DataFrame) -> Dimension:
@@ -86,7 +53,7 @@ def with_boroughs(trips: DataFrame, zones: Dimension, pickup_raw: Column | None,
         if raw is None:
             continue
         key = f"_{side}_zone_key"
-        side_df = zones.hinted(
+        side_df = (
             zones.df.select(F.col("location_id").cast("double").alias(key), F.col("borough").alias(f"{side}_borough"))
         )
         out = out.join(side_df, raw.cast("double") == side_df[key], "left").drop(key)
@@ -99,7 +66,7 @@ def with_company(trips: DataFrame, bases: Dimension, base_col: str = "dispatchin
     The base must match exactly, with no trimming or case folding; a miss or a
     NULL base gives ``'other'`` for both.
     """
-    b = bases.hinted(
+    b = (
         bases.df.select(
             F.col("base_num").alias("_base_key"),
             F.col("company").alias("_company"),

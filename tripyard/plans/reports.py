@@ -154,7 +154,7 @@ def top_zones_per_borough(spark: SparkSession, data_dir: str, top: int = 5) -> D
     ranked = per.withColumn(
         "rank", F.rank().over(Window.partitionBy("pickup_borough").orderBy(F.col("trips").desc())).cast("int")
     ).where(F.col("rank") <= top)
-    zones = src.zones.hinted(
+    zones = (
         src.zones.df.select(F.col("location_id").cast("int").alias("_zone_id"), F.col("zone").cast("string"))
     )
     return ranked.join(zones, ranked["pickup_location_id"] == zones["_zone_id"], "left").select(
@@ -414,7 +414,7 @@ def speed_outliers(spark: SparkSession, data_dir: str, max_mph: float = 100.0) -
         ]
     )
     hours = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")) / 3.6e9
-    mph = F.col("distance") / hours
+    mph = F.try_divide("distance", hours)
     out = t.where((F.col("distance") > 0) & (hours > 0) & (mph > max_mph))
     return out.groupBy("filename", "feed").agg(_count().alias("outliers"), F.max(mph).alias("max_mph"))
 
@@ -483,7 +483,7 @@ def licence_company_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     src = TripSource(spark, data_dir)
     t = src.normalised("fhvhv", ["filename", "hvfhs_license_num", "company"])
     # At most one row per company of the checked base lookup, so it shares that size bound.
-    licences = src.bases.hinted(company_licences(src.bases.df).withColumnRenamed("company", "_licensed_company"))
+    licences = (company_licences(src.bases.df).withColumnRenamed("company", "_licensed_company"))
     joined = t.join(licences, t["company"] == licences["_licensed_company"], "left")
     bad = ~F.col("hvfhs_license_num").eqNullSafe(F.col("licence"))
     return joined.where(bad).groupBy("filename", "hvfhs_license_num", "company").agg(_count().alias("rows"))

@@ -155,31 +155,32 @@ class Warehouse:
             self.name("weather_observations"), overwrite=True
         )
 
-    def is_empty(self, table: str) -> bool:
-        return self.table(table).limit(1).count() == 0
-
     # Facts -----------------------------------------------------------------
 
     def write_fact(self, fact: str, normalised: DataFrame, stems: list[str] | None = None) -> None:
         """Replace the partitions of every source file present in ``normalised``.
 
-        ``stems``, when given, lists every file of this load.  Files that
-        already have fact rows from an earlier load are emptied first, so a
-        file whose rows are now all rejected keeps none of its old rows.  A
+        ``stems``, when given, lists every file of this load.  A file whose rows
+        are now all rejected loses its old rows once the new ones of the other
+        files are written, so a load that fails leaves every old row.  A
         file that had quarantined rows before but has none now gets one
         all-NULL marker row in its quarantine partition (hidden by the
         ``*_rejected`` view), so its stale rejects are replaced too; files
         without an earlier partition need neither.
         """
         _, sort_cols = schemas.FACTS[fact]
-        for stem in sorted(set(stems or ()) & self.partitions(fact)):
-            self._empty_partition(fact, stem)
+        earlier = sorted(set(stems or ()) & self.partitions(fact))
         good = conform.accepted(normalised, fact)
         # Rebalance by file: adaptive execution merges small files' rows into
         # one task and splits a file too big for one task, with no sampling
         # pass over the input.  Each output file is then sorted by the key.
         laid_out = good.hint("rebalance", "filename")
         laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
+        # Only now, with the new rows in place, do old rows go of files that have no accepted row any more.
+        if earlier:
+            replaced = {r.filename for r in good.where(F.col("filename").isin(earlier)).select("filename").distinct().collect()}
+            for stem in sorted(set(earlier) - replaced):
+                self._empty_partition(fact, stem)
         bad = conform.rejected(normalised, fact)
         stale = sorted(set(stems or ()) & self.partitions(f"{fact}_quarantine"))
         if stale:
@@ -189,8 +190,7 @@ class Warehouse:
     def _empty_partition(self, table: str, stem: str) -> None:
         """Replace one file's partition with no rows (a static partition overwrite).
 
-        Used before a reload, so that a file whose new rows are all rejected
-        does not keep its earlier rows; files with rows are rewritten right after.
+        Used after a reload for files whose new rows are all rejected.
         """
         columns = [f for f in self.table(table).schema.fields if f.name != "filename"]
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns)
@@ -265,7 +265,7 @@ class Warehouse:
                 .select("filename", F.col("rows").alias("rows_rejected"))
             )
             counts.append(
-                F.broadcast(listing.where(F.col("feed").isin(list(feeds))))
+                listing.where(F.col("feed").isin(list(feeds)))
                 .join(loaded, "filename", "left")
                 .join(rejected, "filename", "left")
             )
@@ -283,11 +283,22 @@ class Warehouse:
         ledger.coalesce(1).write.insertInto(self.name("load_ledger"))
 
     def pending(self, src: TripSource) -> DataFrame:
-        """Eligible landing files neither staged complete nor recorded in the ledger."""
+        """Eligible landing files neither staged complete nor finished by their latest load."""
         todo = pending_sources(src.tables.landing, src.tables.staged)
-        done = self.table("load_ledger").select("file_name").distinct()
+        finished = F.max_by(F.col("rows_loaded").isNotNull(), F.col("loaded_at"))
+        done = self.table("load_ledger").groupBy("file_name").agg(finished.alias("finished")).where("finished")
         return todo.join(done, "file_name", "left_anti")
 
+    def _refuse_shared_stems(self, files: list[SourceFile]) -> None:
+        """Two files with one stem would write the same partition and lose rows of one of them."""
+        known = self.table("load_ledger").select("file_name", "filename").distinct().collect()
+        names: dict[str, set[str]] = {}
+        for file_name, stem in [*((r.file_name, r.filename) for r in known), *((f.file_name, f.stem) for f in files)]:
+            names.setdefault(stem, set()).add(file_name)
+        shared = sorted(", ".join(sorted(n)) for n in names.values() if len(n) > 1)
+        if shared:
+            raise ValueError(f"landing files share a stem, rename or remove one: {'; '.join(shared)}")
+
     def run(
         self,
         src: TripSource,
@@ -295,19 +306,18 @@ class Warehouse:
         max_batches: int | None = None,
         before_ledger: Callable[[list[SourceFile]], None] | None = None,
     ) -> DataFrame:
-        """The whole build: schema, dimensions, then every pending file, batch by batch.
+        """The whole build: schema, dimensions as they are now, then every pending file, batch by batch.
 
         Files are taken in name order, ``files_per_batch`` at a time (all at
         once by default).  ``max_batches`` stops the run early, as a scheduler
         would between slots.  Returns the ledger rows this run wrote.
         """
         self.create()
-        if self.is_empty("taxi_zones"):
-            self.load_zones(src.tables.zones)
-        if self.is_empty("weather_observations"):
-            self.load_weather(src.tables.weather)
+        self.load_zones(src.tables.zones)
+        self.load_weather(src.tables.weather)
         # The pending list is file metadata (one row per landing file), not trip data.
         pending = [SourceFile(r.file_name, r.stem, r.feed) for r in self.pending(src).orderBy("file_name").collect()]
+        self._refuse_shared_stems(pending)
         size = files_per_batch or max(len(pending), 1)
         batches = [pending[i : i + size] for i in range(0, len(pending), size)]
         load_id = uuid.uuid4().hex
@@ -323,14 +333,26 @@ class Warehouse:
         """Replace the rows of one source file with ``raw_rows`` (that file's raw trip rows).
 
         Only that file's partitions of the fact and quarantine tables are
-        rewritten; every other file keeps its rows.  The ledger gains a row with
-        the new counts.
+        rewritten; every other file keeps its rows.  The ledger first marks the file
+        as unfinished, so that the next build loads it again if this one stops
+        half-way, and then gains a row with the new counts.
         """
+        self._mark_unfinished(source)
         fact = FACT_OF_FEED[source.feed]
         rows = src.normalise_rows(source.feed, raw_rows.where(F.col("source_file") == source.file_name))
         self.write_fact(fact, rows, [source.stem])
         self._record([source], uuid.uuid4().hex)
 
+    def _mark_unfinished(self, source: SourceFile) -> None:
+        row = self.spark.createDataFrame(
+            [(source.file_name, source.stem, source.feed)], "file_name string, filename string, feed string"
+        )
+        columns = {f.name: F.lit(None).cast(f.dataType) for f in self.table("load_ledger").schema if f.name not in row.columns}
+        columns["loaded_at"] = F.localtimestamp().cast("timestamp_ntz")
+        row.select("file_name", "filename", "feed", *[c.alias(n) for n, c in columns.items()]).write.insertInto(
+            self.name("load_ledger")
+        )
+
     def trips_between(self, fact: str, start, end) -> DataFrame:
         """Rows of ``fact`` with ``start <= pickup_datetime < end``, reading only files that can hold them.
 

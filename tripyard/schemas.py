@@ -58,8 +58,6 @@ WEATHER_DDL = (
     "max_temperature smallint, min_temperature tinyint"
 )
 
-LEDGER_DDL = "file_name string, filename string, feed string, rows_loaded bigint, rows_rejected bigint, loaded_at timestamp_ntz"
-
 # Columns that the table definitions declare NOT NULL.
 FHV_TRIPS_REQUIRED = ("hvfhs_license_num", "company", "pickup_datetime", "dropoff_datetime", "filename")
 TAXI_TRIPS_REQUIRED = ("car_type", "pickup_datetime", "dropoff_datetime", "filename")
@@ -68,7 +66,6 @@ FHV_TRIPS = struct_of(FHV_TRIPS_DDL, FHV_TRIPS_REQUIRED)
 TAXI_TRIPS = struct_of(TAXI_TRIPS_DDL, TAXI_TRIPS_REQUIRED)
 TAXI_ZONES = struct_of(TAXI_ZONES_DDL, ("location_id", "borough"))
 WEATHER = struct_of(WEATHER_DDL, ("observation_date",))
-LEDGER = struct_of(LEDGER_DDL)
 
 # Fact table name to (schema, sort columns within a source file).
 FACTS = {
