@@ -277,14 +277,21 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> Dat
     )
     mixed = saved(placed.join(largest, "shingle").withColumn("minor", F.expr("component <> largest")), "open-shingles")
     a, b = (mixed.withColumnRenamed("member", name).alias(f"of_{name}") for name in ("a", "b"))
-    met = a.where("minor").join(
+    near = a.where("minor").join(
         b,
         F.expr(
             "of_a.shingle = of_b.shingle AND of_a.component <> of_b.component AND (NOT of_b.minor OR a.set_id < b.set_id)"
             f" AND 100 * a.size >= {percent} * b.size AND 100 * b.size >= {percent} * a.size"
-            f" AND a.place < a.size - {_least(percent)} + {NEEDED} AND b.place < b.size - {_least(percent)} + {NEEDED}"
+            f" AND a.place <= a.size - {_least(percent)} AND b.place <= b.size - {_least(percent)}"
         ),
     )
+    # The first shingle that a similar pair shares lies this early; only pairs that have one are matched in full.
+    pairs = saved(near.select(F.col("a.set_id").alias("a_id"), F.col("b.set_id").alias("b_id")).distinct(), "near-pairs")
+    rows = mixed.select("shingle", "member")
+    met = (
+        pairs.join(rows.select("shingle", F.col("member").alias("a"), F.col("member.set_id").alias("a_id")), "a_id")
+        .join(rows.select("shingle", F.col("member").alias("b"), F.col("member.set_id").alias("b_id")), ["b_id", "shingle"])
+    )
     return _plausible(met.select("a", "b"), percent)
 
 
