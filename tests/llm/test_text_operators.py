@@ -186,6 +186,15 @@ def test_best_segmentations_equal_enumeration():
         assert piece_lattice.decode(encoder.n_best(text)[0][1], model) == text
 
 
+def test_words_searched_together_are_cut_as_if_alone():
+    model = piece_lattice.load_model(piece_lattice.default_model_file())
+    words = ["▁the", "▁", "▁▁▁", "é😀\x00", "▁" + "unbelievably" * 9, *(f"▁{w}," for w in PROSE.split())]
+    for word, (ids, score, gap) in model.segment_all(words):
+        best, *others = model.segment(word, 2)
+        assert np.frombuffer(ids, dtype=np.int32).tolist() == list(best[1])
+        assert np.isclose(score, best[0]) and np.isclose(gap, best[0] - others[0][0] if others else np.inf)
+
+
 def _ranked(scores, labels):
     pairs = [(a > b) + (a == b) / 2 for a, x in zip(scores, labels) if x for b, y in zip(scores, labels) if not y]
     return sum(pairs) / len(pairs)
