@@ -18,12 +18,14 @@ number of slots, which bounds the model's size whatever the corpus.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,12 +103,11 @@ class GramCounts:
 
 
 @dataclass
-class ToxicityModel:
-    """Log-likelihood ratios by sequence, and by context for sequences never seen; then the logistic curve."""
+class GramRatios:
+    """Log-likelihood ratios by sequence, and by context for sequences never seen."""
 
     ratios: np.ndarray
     unseen: np.ndarray
-    curve: np.ndarray
 
     def compare(self, words: list[str]) -> np.ndarray:
         """Toxic less ordinary log-likelihood of each word."""
@@ -121,7 +122,15 @@ class ToxicityModel:
         return np.bincount(word, weights=np.where(depth > 0, ratio, 0.0), minlength=len(words))
 
 
-def kneser_ney(grams: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class ToxicityModel:
+    """The ratios, which every executor holds once, and the logistic curve."""
+
+    ratios: Broadcast
+    curve: np.ndarray
+
+
+def kneser_ney(grams: pd.DataFrame) -> GramRatios:
     """Log-likelihood ratio of every sequence, and of an unseen one after every context."""
     size = ORDERS << SLOT_BITS
     gram, context, suffix = (grams[c].to_numpy() for c in ("gram", "context", "suffix"))
@@ -149,10 +158,20 @@ def kneser_ney(grams: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         if k:
             unseen[contexts] = np.log(toxic_left[contexts]) - np.log(ordinary_left[contexts])
         shared[g] = smoothed(types[rows], 0.0)[0]
-    return ratios, unseen
+    return GramRatios(ratios, unseen)
+
+
+def pack_words(text: str | None) -> bytes:
+    """Distinct words of a text with their counts, in a fraction of its size."""
+    return zlib.compress(" ".join(f"{w} {n}" for w, n in Counter(words_of(text)).items()).encode("utf-8", "replace"))
+
 
+def unpack_words(packed: bytes) -> Iterator[tuple[str, int]]:
+    fields = zlib.decompress(packed).decode("utf-8").split(" ")
+    return zip(fields[::2], map(int, fields[1::2]))
 
-def document_evidence(texts: list[str | None], model: ToxicityModel, known: dict[str, float]) -> np.ndarray:
+
+def document_evidence(texts: list[str | None], model: GramRatios, known: dict[str, float]) -> np.ndarray:
     """Per document: the ratio of its most telling word, and the mean ratio per word."""
     if len(texts) > DOCUMENTS_AT_ONCE:
         parts = range(0, len(texts), DOCUMENTS_AT_ONCE)
@@ -198,8 +217,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams, counts = GramCounts(), {}
         for batch in batches:
-            for text, label in zip(batch["text"], batch["label"]):
-                for word, n in Counter(words_of(text)).items():
+            for packed, label in zip(batch["words"], batch["label"]):
+                for word, n in unpack_words(packed):
                     counts.setdefault(word, [0, 0])[label] += n
                 if len(counts) > WORDS_AT_ONCE:
                     grams.add(counts)
@@ -208,25 +227,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             grams.add(counts)
         yield grams.rows()
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "words": batch["text"].map(pack_words)})
+
     texts = docs.select("doc_id", "text")
+    packed = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, words binary"
     table = (
-        keep_possible(texts, counted, "doc_id")
+        keep_possible(texts.where("doc_id IS NOT NULL"), counted, "doc_id")
+        .mapInPandas(pack, packed)
         .join(counted, "doc_id")
-        .select("text", "label")
+        .select("words", "label")
         .mapInPandas(grams, GRAMS)
         .groupBy("gram")
         .agg(F.max("context").alias("context"), F.max("suffix").alias("suffix"), F.sum("toxic").cast("float").alias("toxic"),
              F.sum("ordinary").cast("float").alias("ordinary"))
         .toPandas()
     )
-    model = ToxicityModel(*kneser_ney(table), np.zeros(3))
+    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(kneser_ney(table)), np.zeros(3))
     sample = texts.join(left_out, "doc_id").select("text", "label")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    ratios = model.ratios
 
     def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
         for batch in batches:
-            top, mean = document_evidence(batch["text"].tolist(), shared.value, known).T
+            top, mean = document_evidence(batch["text"].tolist(), ratios.value, known).T
             yield pd.DataFrame({"top": top, "mean": mean, "label": batch["label"]})
 
     seen = sample.mapInPandas(evidence, "top double, mean double, label int").toPandas()
@@ -236,15 +261,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def toxicity_score(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
+def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Probability that a whole text is toxic; NULL and empty texts score as texts without evidence."""
-    shared = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
         for texts in batches:
-            x = document_evidence(texts.tolist(), shared.value, known)
-            curve = shared.value.curve
+            x = document_evidence(texts.tolist(), model.ratios.value, known)
+            curve = model.curve
             yield pd.Series(1 / (1 + np.exp(-np.clip(curve[0] + x @ curve[1:], -30, 30))))
 
     scored.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
@@ -257,5 +281,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_toxicity(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model, spark).alias("score"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
