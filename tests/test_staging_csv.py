@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from tripyard import schemas
+from tripyard.sources.landing import staged_listing
 from tripyard.sources.staging_csv import read_staged_csv, write_staged_csv
 
 
@@ -28,9 +29,15 @@ def test_round_trip_keeps_awkward_values(spark):
         (" B02510 ", dt.datetime(2021, 3, 1, 0, 0, 0, 1), -0.25, "fhv_tripdata_2021-03"),
         ('x"y,z', dt.datetime(2021, 4, 1, 12, 0), 1e-7, "fhv_tripdata_2021-04"),
         (" ", dt.datetime(2021, 4, 1, 12, 0), 12345678.125, "fhv_tripdata_2021-04"),
+        ("\\N", None, 1.0, "fhv_tripdata_2021-04"),
+        ("a\nb\r\n\\n\\s\\\\", None, 2.0, "fhv_tripdata_2021-04"),
     ]
     df = spark.createDataFrame(rows, schema)
-    write_staged_csv(df, f"{folder}/out")
+    # The second export leaves what the first one wrote.
+    for month in ("03", "04"):
+        write_staged_csv(df.where(df.filename.endswith(month)), f"{folder}/out")
+    listed = {r.file_name: r.size_bytes for r in staged_listing(spark, f"{folder}/out").collect()}
+    assert all(listed[f"fhv_tripdata_2021-{month}.csv"] > 0 for month in ("03", "04"))
     back = read_staged_csv(spark, f"{folder}/out", schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
@@ -69,3 +76,22 @@ def test_round_trip_report_counts_mismatches_both_ways(spark):
     assert got == {"f1": (4, 3, 3), "f2": (1, 1, 2)}
     same = {r.filename: r.mismatched_rows for r in round_trip_report(written, written).collect()}
     assert same == {"f1": 0, "f2": 0}
+
+
+def test_a_folder_of_several_feeds_is_imported_by_feed(spark):
+    from tripyard.plans.staging import import_staged
+    from tripyard.plans.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    times = {"pickup_datetime": dt.datetime(2021, 1, 1), "dropoff_datetime": dt.datetime(2021, 1, 2)}
+    staged = {"taxi_trips": {"car_type": "green", "filename": "green_tripdata_2021-01"},
+              "fhv_trips": {"company": "other", "filename": "fhv_tripdata_2021-01"}}
+    for fact, values in staged.items():
+        schema = schemas.FACTS[fact][0]
+        plain = T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+        row = [{**times, **values}.get(f.name) for f in schema]
+        write_staged_csv(spark.createDataFrame([row], plain), f"{folder}/staged")
+    wh = Warehouse(spark, f"{folder}/wh", "mixed_staging_wh")
+    wh.create()
+    import_staged(wh, f"{folder}/staged", "taxi_trips")
+    assert [(r.fact, r.filename, r.rows) for r in wh.file_counts().collect()] == [("taxi_trips", "green_tripdata_2021-01", 1)]

@@ -21,7 +21,7 @@ from tripyard.functions.fingerprint import row_fingerprint
 from tripyard.plans.trips import TripSource
 from tripyard.plans.warehouse import FEEDS_OF_FACT, Warehouse
 from tripyard.session import new_shared_folder
-from tripyard.sources.staging_csv import read_staged_csv, write_staged_csv
+from tripyard.sources.staging_csv import read_staged_csv, staged_files, staged_stem, write_staged_csv
 
 
 def normalised_fact_rows(src: TripSource, fact: str) -> DataFrame:
@@ -67,9 +67,12 @@ def staging_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_staged(wh: Warehouse, folder: str, fact: str) -> None:
-    """Load staged CSV outputs of one fact table, bound by header name, with the fact load's rules."""
-    rows = read_staged_csv(wh.spark, folder, schemas.FACTS[fact][0])
-    wh.write_fact(fact, rows)
+    """Load one fact table's staged CSV outputs, bound by header name, with the fact load's rules.
+
+    The folder may hold outputs of other feeds; the names of the source files tell them apart.
+    """
+    stems = {s for s in map(staged_stem, staged_files(wh.spark, folder)) if s.split("_", 1)[0] in FEEDS_OF_FACT[fact]}
+    wh.write_fact(fact, read_staged_csv(wh.spark, folder, schemas.FACTS[fact][0], stems), sorted(stems))
 
 
 def staging_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:

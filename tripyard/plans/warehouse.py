@@ -3,10 +3,9 @@
 Layout (all Parquet, under one root folder, registered in one database):
 
 * ``fhv_trips`` and ``taxi_trips``: fact tables partitioned by ``filename``
-  (the source file's stem).  Rows are rebalanced by file and every written
-  Parquet file is sorted by the table's sort key (company or car type, then
-  pickup time), so row-group statistics stay tight; a source file too large
-  for one task is split by adaptive execution into several sorted files.
+  (the source file's stem) and sorted by the table's sort key (company or car
+  type, then pickup time), so row-group statistics stay tight; a source file too
+  large for one task becomes several Parquet files whose key ranges do not overlap.
 * ``fhv_trips_quarantine`` / ``taxi_trips_quarantine``: rows a load refused,
   with a reason, also by ``filename``; views ``*_rejected`` show the rows.
 * ``taxi_zones``, ``weather_observations``: dimensions, sorted by their key.
@@ -171,10 +170,9 @@ class Warehouse:
         _, sort_cols = schemas.FACTS[fact]
         earlier = sorted(set(stems or ()) & self.partitions(fact))
         good = conform.accepted(normalised, fact)
-        # Rebalance by file: adaptive execution merges small files' rows into
-        # one task and splits a file too big for one task, with no sampling
-        # pass over the input.  Each output file is then sorted by the key.
-        laid_out = good.hint("rebalance", "filename")
+        # Ranges of file and key: a month too large for one task is split into files
+        # that follow one another in key order.
+        laid_out = good.repartitionByRange("filename", *sort_cols)
         laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
         # Only now, with the new rows in place, do old rows go of files that have no accepted row any more.
         if earlier:
