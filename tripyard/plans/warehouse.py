@@ -26,7 +26,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -335,22 +335,42 @@ class Warehouse:
         as unfinished, so that the next build loads it again if this one stops
         half-way, and then gains a row with the new counts.
         """
-        self._mark_unfinished(source)
+        self._mark_unfinished([source])
         fact = FACT_OF_FEED[source.feed]
         rows = src.normalise_rows(source.feed, raw_rows.where(F.col("source_file") == source.file_name))
         self.write_fact(fact, rows, [source.stem])
         self._record([source], uuid.uuid4().hex)
 
-    def _mark_unfinished(self, source: SourceFile) -> None:
-        row = self.spark.createDataFrame(
-            [(source.file_name, source.stem, source.feed)], "file_name string, filename string, feed string"
+    def reload_files(self, src: TripSource, sources: list[SourceFile]) -> None:
+        """Load files that were delivered again from ``src``, replacing their earlier rows."""
+        if sources:
+            self._mark_unfinished(sources)
+            self.load_files(src, sources, uuid.uuid4().hex)
+
+    def _mark_unfinished(self, sources: list[SourceFile]) -> None:
+        rows = self.spark.createDataFrame(
+            [(s.file_name, s.stem, s.feed) for s in sources], "file_name string, filename string, feed string"
         )
-        columns = {f.name: F.lit(None).cast(f.dataType) for f in self.table("load_ledger").schema if f.name not in row.columns}
+        columns = {f.name: F.lit(None).cast(f.dataType) for f in self.table("load_ledger").schema if f.name not in rows.columns}
         columns["loaded_at"] = F.localtimestamp().cast("timestamp_ntz")
-        row.select("file_name", "filename", "feed", *[c.alias(n) for n, c in columns.items()]).write.insertInto(
+        rows.select("file_name", "filename", "feed", *[c.alias(n) for n, c in columns.items()]).write.insertInto(
             self.name("load_ledger")
         )
 
+    def load_history(self) -> DataFrame:
+        """Every finished load of every source file, numbered in time order; loads that failed have no row."""
+        loads = Window.partitionBy("file_name").orderBy("loaded_at")
+        return self.table("load_ledger").where("rows_loaded IS NOT NULL").select(
+            "file_name",
+            "filename",
+            "feed",
+            F.row_number().over(loads).cast("int").alias("attempt"),
+            "rows_loaded",
+            "rows_rejected",
+            F.col("loaded_at").cast("timestamp").alias("finished_at"),
+            F.lead("loaded_at").over(loads).isNull().alias("is_current"),
+        )
+
     def trips_between(self, fact: str, start, end) -> DataFrame:
         """Rows of ``fact`` with ``start <= pickup_datetime < end``, reading only files that can hold them.
 
