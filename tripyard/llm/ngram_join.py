@@ -163,7 +163,10 @@ def _shared_prefixes(docs: DataFrame, frequency: np.ndarray, width: int, percent
     schema = "shingle bigint, place int, set_id bigint, size int, matches int, common float"
     rows = saved(docs.select("text").mapInArrow(prefixes, schema), "prefixes")
     repeated = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    shared_rows = rows.join(repeated, "shingle", "left_semi").dropDuplicates(["shingle", "set_id"])
+    repeated = saved(repeated, "repeated-shingles")
+    # Most shingles occur once; their rows need not be shuffled to find that out.
+    possible = keep_possible(rows, repeated, "shingle")
+    shared_rows = possible.join(repeated, "shingle", "left_semi").dropDuplicates(["shingle", "set_id"])
     return saved(shared_rows.select("shingle", "common", F.struct(*MEMBER).alias("member")), "shared-prefixes")
 
 

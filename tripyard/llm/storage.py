@@ -28,5 +28,5 @@ def new_name(folder: str, part: int, suffix: str) -> str:
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows once to the shared folder and go on from there, in far less space than a checkpoint takes."""
     folder = new_shared_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
