@@ -327,10 +327,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every group of near-duplicates, the one with the smallest doc_id; texts without words stay.
 
-    Of rows that repeat a doc_id one stays.
+    Every row is a document of its own, also where doc_id is NULL or repeated.
     """
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi")
+    # Keys depend on how the rows are read, so they are written down with them.
+    keyed = saved(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "keyed-documents")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    ids = keyed.select("key", F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id")
+    firsts = (
+        groups.select(F.col("doc_id").alias("key"), "component_id")
+        .join(ids, "key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("unnamed", "doc_id", "key"))["key"].alias("key"))
+    )
+    return keyed.join(firsts, "key", "left_semi").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
