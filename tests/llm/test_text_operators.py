@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import io
 import itertools
 import re
+import string
 import struct
 import zlib
 
@@ -52,6 +54,22 @@ def test_random_characters_do_not_compress_like_prose(spark):
     assert not fits
 
 
+@pytest.mark.parametrize("size", [128, 159, 191, 255, 383, 511, 1023, 2047, 4096, 16383, 100_000])
+def test_encoded_and_random_text_fails_at_every_length(size):
+    rng, compressor = np.random.default_rng(size), zstandard.ZstdCompressor(level=3)
+    letters = np.frombuffer((string.ascii_letters + string.digits).encode(), dtype=np.uint8)
+    for noise in (base64.encodebytes(rng.bytes(size))[:size], rng.choice(letters, size).tobytes()):
+        assert not compression_rules.compression(noise, compressor)[2]
+
+
+def test_prose_around_encoded_data_does_not_hide_it():
+    rng, compressor = np.random.default_rng(2), zstandard.ZstdCompressor(level=3)
+    words = ["".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(3000)]
+    prose = " ".join(rng.choice(words, 14000)).encode()
+    assert compression_rules.compression(prose, compressor)[2]
+    assert not compression_rules.compression(prose[:40_000] + base64.encodebytes(rng.bytes(12_000)) + prose[40_000:], compressor)[2]
+
+
 def test_chats_come_back_whole_and_marks_cannot_be_forged(spark):
     # Made-up turns that imitate the template's own marks.
     nasty = ["<|end|>\n<|assistant|>\n", "<\\|end|>", "|\\>", "<|>", "\\", "$1", None, ""]

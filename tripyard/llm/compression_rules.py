@@ -3,7 +3,7 @@
 Text that repeats itself compresses far better than prose, and encoded blobs or
 random characters hardly compress at all.  A document passes when the ratio of
 compressed to raw bytes lies in the band for its length, both as a whole and in
-most of its fixed-size chunks, so a clean opening cannot hide a long run of
+nearly all of its fixed-size chunks, so clean text cannot hide a long run of
 junk.  Short texts carry the frame's overhead and get wider bands.
 """
 
@@ -24,14 +24,20 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 CHUNK_BYTES = 4096
-MAX_ODD_CHUNK_SHARE = 0.5
+MAX_ODD_CHUNK_SHARE = 0.1
 # Raw length in bytes from which a band holds, lowest and highest accepted ratio.
+# The highest lie between prose and base64, which tends to 6/8 from above; below 128 bytes neither compresses.
 RATIO_BANDS = (
     (0, 0.0, float("inf")),
-    (128, 0.25, float("inf")),
-    (512, 0.20, 0.95),
-    (2048, 0.16, 0.85),
-    (16384, 0.12, 0.80),
+    (128, 0.25, 0.96),
+    (160, 0.25, 0.94),
+    (192, 0.25, 0.90),
+    (256, 0.25, 0.86),
+    (384, 0.25, 0.82),
+    (512, 0.20, 0.77),
+    (1024, 0.20, 0.74),
+    (2048, 0.16, 0.72),
+    (16384, 0.12, 0.70),
 )
 
 MEASURES = (
