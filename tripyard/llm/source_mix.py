@@ -11,6 +11,7 @@ reruns agree and no sort of a whole source is needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,8 +25,10 @@ MAX_REPEATS = 3
 SEED = 17
 # Documents of one source and length are spread over 2 ** SLICE_BITS hash slices.
 SLICE_BITS = 8
-# Widest remainder, in words, that the knapsack table spans.
-KNAPSACK_WORDS = 1 << 16
+# Remainder, in words, that short documents fit exactly.
+NARROW_ROOM = 1 << 15
+# Cells of the knapsack table; a wider remainder gets several words per cell.
+TABLE_CELLS = 1 << 21
 
 
 def word_count(text: Column) -> Column:
@@ -64,59 +67,89 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
 
 
 def fit_remainder(lengths: list[int], spare: list[int], remainder: int) -> list[int]:
-    """Bounded knapsack: how many spare documents of each length sum nearest to ``remainder``."""
+    """Bounded knapsack: how many spare documents of each length sum nearest to ``remainder``.
+
+    The table spans the whole remainder.  Where one cell per word is too much, a cell
+    stands for several, and what the longer documents leave is fitted once more.
+    """
     taken = [0] * len(lengths)
-    usable = [i for i in range(len(lengths)) if 0 < lengths[i] <= KNAPSACK_WORDS and spare[i] > 0]
-    if remainder <= 0 or not usable:
+    # Sums from twice the remainder on are no nearer than nothing at all.
+    usable = [i for i in range(len(lengths)) if 0 < lengths[i] < 2 * remainder and spare[i] > 0]
+    if not usable:
         return taken
-    width = min(KNAPSACK_WORDS, remainder + max(lengths[i] for i in usable))
+    widest = min(2 * remainder, remainder + max(lengths[i] for i in usable))
+    step = -(-widest // TABLE_CELLS)
+    usable = [i for i in usable if step == 1 or lengths[i] >= 16 * step] or usable
+    width, goal = widest // step, remainder // step
     # Powers of two cover every count up to the bound with few items.
     items = []
     for i in usable:
-        left, step = min(spare[i], width // lengths[i]), 1
+        cells = -(-lengths[i] // step)
+        left, count = min(spare[i], width // cells), 1
         while left > 0:
-            items.append((i, min(step, left)))
-            left, step = left - min(step, left), 2 * step
+            items.append((i, min(count, left), cells * min(count, left)))
+            left, count = left - min(count, left), 2 * count
     reached_by = np.full(width + 1, -1, dtype=np.int32)
     reached = np.zeros(width + 1, dtype=bool)
     reached[0] = True
-    for n, (i, count) in enumerate(items):
-        words = lengths[i] * count
-        if words > width:
-            continue
-        new = np.zeros(width + 1, dtype=bool)
-        new[words:] = reached[:-words]
-        new &= ~reached
-        reached_by[new] = n
-        reached |= new
-        if remainder <= width and reached[remainder]:
+    for n, (_, _, cells) in enumerate(items):
+        new = reached[:-cells] & ~reached[cells:]
+        reached_by[cells:][new] = n
+        reached[cells:] |= new
+        if reached[goal]:
             break
     sums = np.flatnonzero(reached)
-    at = int(sums[np.argmin(np.abs(sums - remainder))])
+    at = int(sums[np.argmin(np.abs(sums - goal))])
     while at:
-        i, count = items[reached_by[at]]
+        i, count, cells = items[reached_by[at]]
         taken[i] += count
-        at -= lengths[i] * count
+        at -= cells
+    left = remainder - sum(n * t for n, t in zip(lengths, taken))
+    if step > 1 and 0 < left < remainder:
+        more = fit_remainder(lengths, [s - t for s, t in zip(spare, taken)], left)
+        taken = [t + m for t, m in zip(taken, more)]
     return taken
 
 
 def fit_budget(lengths: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each length to take so that their words come nearest to ``budget``."""
+    """How many documents of each length to take so that their words come nearest to ``budget``.
+
+    Every length gives its proportional part.  Where the documents left over cannot
+    make up the rest exactly, as with a few long ones, the knapsack gets a wider
+    remainder and in the end all documents.
+    """
     total = sum(n * c for n, c in zip(lengths, counts))
     if budget <= 0 or not total:
         return [0] * len(lengths)
     if budget >= total:
         return list(counts)
-    taken = [c * budget // total for c in counts]
-    remainder = budget - sum(n * t for n, t in zip(lengths, taken))
-    # One more document of the longest lengths, while a remainder wide enough to fit exactly stays.
-    room = min(KNAPSACK_WORDS // 2, max(lengths))
-    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        if lengths[i] and taken[i] < counts[i] and remainder - lengths[i] >= room:
-            taken[i] += 1
-            remainder -= lengths[i]
-    fitted = fit_remainder(lengths, [c - t for c, t in zip(counts, taken)], remainder)
-    return [t + f for t, f in zip(taken, fitted)]
+    share = [c * budget // total for c in counts]
+    longest_first = sorted(range(len(lengths)), key=lambda i: -lengths[i])
+
+    def miss(taken: list[int]) -> int:
+        return abs(budget - sum(n * t for n, t in zip(lengths, taken)))
+
+    def fit(given_back: int, room: int) -> list[int]:
+        taken = [max(0, s - given_back) for s in share]
+        remainder = budget - sum(n * t for n, t in zip(lengths, taken))
+        # One more document of the longest lengths, while a remainder wide enough to fit exactly stays.
+        for i in longest_first:
+            if lengths[i] and taken[i] < counts[i] and remainder - lengths[i] >= room:
+                taken[i] += 1
+                remainder -= lengths[i]
+        fitted = fit_remainder(lengths, [c - t for c, t in zip(counts, taken)], remainder)
+        return [t + f for t, f in zip(taken, fitted)]
+
+    longest, divisor = max(lengths), math.gcd(*lengths)
+    least_miss = min(budget % divisor, -budget % divisor)
+    back = [0, *((1 << k) - 1 for k in range(1, max(share).bit_length() + 1))]
+    best = None
+    for given_back, room in [(0, min(NARROW_ROOM, longest)), (0, 4 * longest), (0, 16 * longest), *((b, budget) for b in back)]:
+        found = fit(given_back, room)
+        best = found if best is None else min(best, found, key=miss)
+        if miss(best) <= least_miss:
+            break
+    return best
 
 
 def _passes(rows: pd.DataFrame) -> pd.DataFrame:
