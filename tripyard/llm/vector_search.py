@@ -141,6 +141,8 @@ def nearest_neighbours(
     index.sizes[sizes["first"], sizes["second"]] = sizes["n"]
     asked = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull() & same_width)
     asked = asked.select(F.col("vec_id").alias("query_id"), "embedding")
+    # A query may itself be among the vectors it visits, and is no neighbour of its own.
+    wanted = max(visited_share * index.sizes.sum(), neighbours + 1)
     blocks = -(-index.sizes.sum(axis=1) // BLOCK_ROWS)
     query_blocks = -(-max(1, asked.count()) // BLOCK_ROWS)
     ready = spark.sparkContext.broadcast(index)
@@ -148,18 +150,19 @@ def nearest_neighbours(
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for query_id, vector in zip(batch["query_id"], batch["embedding"]):
+            for query_id, vector, query_block in zip(batch["query_id"], batch["embedding"], batch["query_block"]):
                 first, second = ready.value.halves(np.asarray(vector, dtype=np.float64)[None])
                 visited: dict[int, list[int]] = {}
-                for i, j in ready.value.visit(first[0], second[0], visited_share * ready.value.sizes.sum()):
+                for i, j in ready.value.visit(first[0], second[0], wanted):
                     visited.setdefault(i, []).append(j)
                 rows += [
-                    (query_id, vector, i, block, query_id % query_blocks, js)
+                    (query_id, vector, i, block, query_block, js)
                     for i, js in visited.items() for block in range(int(blocks[i]))
                 ]
             yield pd.DataFrame(rows, columns=["query_id", "embedding", "first", "block", "query_block", "visited"])
 
-    routed = asked.mapInPandas(
+    query_block = F.pmod(F.xxhash64("query_id"), F.lit(int(query_blocks))).cast("int")
+    routed = asked.withColumn("query_block", query_block).mapInPandas(
         route, "query_id bigint, embedding array<float>, first int, block int, query_block int, visited array<int>"
     )
     block = F.pmod(F.xxhash64("vec_id"), F.array(*[F.lit(max(1, int(b))) for b in blocks])[F.col("first")]).cast("int")
