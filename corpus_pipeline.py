@@ -29,9 +29,9 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document that is left."""
+    """Piece ids of every document that is left, and its next best segmentation."""
     encoded = piece_lattice.encode_texts(docs.select("doc_id", "source", "text"), piece_lattice.default_model_file())
-    return encoded.select("doc_id", "source", "pieces.ids")
+    return encoded.select("doc_id", "source", "pieces.ids", "pieces.others")
 
 
 STAGES = [
