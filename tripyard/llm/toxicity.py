@@ -11,8 +11,9 @@ The log-likelihoods are compared per word, so that length does not matter: by th
 most telling word and by the mean over the document.  A logistic curve, fitted on
 documents that the counts leave out, turns both into a probability.
 
-Sequences are counted over all labelled documents.  They are hashed to a fixed
-number of slots, which bounds the model's size whatever the corpus.
+Sequences are counted over all labelled documents, each under a key that spells it
+out, in tables that grow with the corpus.  Every distinct word is scored once.  Tasks
+hold only the most common sequences and words; a join looks up the others.
 """
 
 from __future__ import annotations
@@ -25,26 +26,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.labelled import keep_possible, one_label, sample_of
+from tripyard.llm.storage import saved
 
 ORDERS = 5
-SLOT_BITS = 20
 DISCOUNT = 0.75
 # Weight, in observations, of the shared counts in each class's model.
 SHARED_WEIGHT = 2.0
 # Every fourth labelled document, but no more than this many, is left to fit the curve.
 CALIBRATION_ROWS = 4000
-CACHED_WORDS = 300_000
+# What tasks hold in memory; the rest is joined.
+COMMON_GRAMS = 2_000_000
+COMMON_WORDS = 300_000
 WORDS_AT_ONCE = 50_000
-DOCUMENTS_AT_ONCE = 200
 
 WORD = re.compile(r"[^\W\d_]+")
 START, END = b" ", b"\n"
-GRAMS = "gram int, context int, suffix int, toxic float, ordinary float"
+CLASSES = {"toxic": SHARED_WEIGHT, "ordinary": SHARED_WEIGHT, "types": 0.0}
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,113 +53,118 @@ def words_of(text: str | None) -> list[str]:
 
 
 def letter_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed letter sequences of the words: for each byte and order its slot, its depth and its word.
+    """Letter sequences of the words: for each byte and order its key, its depth and its word.
 
-    Row k of the slots has the byte with the k bytes before it, never past the
-    start of the word; the depth is how many bytes precede it there.
+    Row k of the keys has the byte with the k bytes before it, as a number that starts
+    with a 1; the depth is how many bytes precede it in its word.  Without the last
+    byte a key is that of its context.
     """
     coded = [START + w.encode("utf-8", "replace") + END for w in words]
-    letters = np.frombuffer(b"".join(coded), dtype=np.uint8)
+    letters = np.frombuffer(b"".join(coded), dtype=np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
     word = np.repeat(np.arange(len(coded)), lengths)
     depth = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    slots = np.empty((ORDERS, len(letters)), dtype=np.int32)
-    mixed = np.zeros(len(letters), dtype=np.uint64)
+    keys = np.empty((ORDERS, len(letters)), dtype=np.int64)
+    run = np.zeros(len(letters), dtype=np.int64)
     for k in range(ORDERS):
-        earlier = np.zeros(len(letters), dtype=np.uint64)
-        earlier[k:] = letters[: len(letters) - k]
-        longer = (mixed ^ (earlier + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = np.where(depth >= k, longer ^ (longer >> np.uint64(31)), mixed)
-        slots[k] = (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int32) + (k << SLOT_BITS)
-    return slots, depth, word
-
-
-class GramCounts:
-    """How often each class writes each letter sequence, in arrays of fixed size."""
-
-    def __init__(self) -> None:
-        size = ORDERS << SLOT_BITS
-        self.totals = np.zeros((2, size), dtype=np.float32)
-        self.context, self.suffix = np.zeros(size, dtype=np.int32), np.zeros(size, dtype=np.int32)
-
-    def add(self, counts: dict[str, list[int]]) -> None:
-        """Count the sequences of {word: [ordinary, toxic]}."""
-        weights = np.array(list(counts.values()), dtype=np.float32)
-        slots, depth, word = letter_grams(list(counts))
-        for k in range(ORDERS):
-            here = np.flatnonzero((depth >= k) & (depth > 0))
-            grams = slots[k, here]
-            for label in (0, 1):
-                np.add.at(self.totals[label], grams, weights[word[here], label])
-            # The context is the sequence one byte earlier; at order 0 it is empty.
-            self.context[grams] = slots[k - 1, here - 1] if k else 0
-            self.suffix[grams] = slots[k - 1, here] if k else 0
-
-    def rows(self) -> pd.DataFrame:
-        seen = np.flatnonzero(self.totals.sum(axis=0))
-        return pd.DataFrame(
-            {"gram": seen.astype(np.int32), "context": self.context[seen], "suffix": self.suffix[seen],
-             "toxic": self.totals[1, seen], "ordinary": self.totals[0, seen]}
+        run[k:] |= letters[: len(letters) - k] << 8 * k
+        keys[k] = run | 1 << 8 * (k + 1)
+    return keys, depth, word
+
+
+def count_grams(counts: dict[str, list[int]]) -> pd.DataFrame:
+    """How often each class writes each letter sequence, from {word: [ordinary, toxic]}."""
+    weights = np.array(list(counts.values()), dtype=np.float64)
+    keys, depth, word = letter_grams(list(counts))
+    parts = []
+    for k in range(ORDERS):
+        here = np.flatnonzero((depth >= k) & (depth > 0))
+        grams, at = np.unique(keys[k, here], return_inverse=True)
+        ordinary, toxic = (np.bincount(at, weights=weights[word[here], label], minlength=len(grams)) for label in (0, 1))
+        parts.append(pd.DataFrame({"gram": grams, "letters": k + 1, "toxic": toxic, "ordinary": ordinary}))
+    return pd.concat(parts)
+
+
+def kneser_ney(grams: DataFrame) -> DataFrame:
+    """(key, n, ratio): log-likelihood ratio of every sequence, and under its negative key that of an unseen one after a context.
+
+    Only what words are looked up by is returned: sequences of full length and those
+    that start a word.
+    """
+    shorter = F.expr("(gram & (shiftleft(1L, 8 * (letters - 1)) - 1)) | shiftleft(1L, 8 * (letters - 1))")
+    grams = saved(grams.withColumn("context", F.shiftright("gram", 8)).withColumn("suffix", shorter), "letter-grams")
+    # In how many longer sequences each one occurs; those that start a word count as often as they occur.
+    longer = grams.where("letters > 1").groupBy(F.col("suffix").alias("gram")).agg(F.count(F.lit(1)).alias("longer"))
+    typed = grams.join(longer, "gram", "left").withColumn("types", F.coalesce("longer", F.col("toxic") + F.col("ordinary")))
+    totals = [F.sum(c).alias(f"{c}_total") for c in CLASSES]
+    kinds = [F.sum((F.col(c) > 0).cast("int")).alias(f"{c}_kinds") for c in CLASSES]
+    contexts = typed.groupBy("context").agg(*totals, *kinds).select(
+        "context",
+        (F.col("toxic_total") + F.col("ordinary_total")).alias("context_n"),
+        *[(F.col(f"{c}_total") + w).alias(f"{c}_all") for c, w in CLASSES.items()],
+        *[((w + DISCOUNT * F.col(f"{c}_kinds")) / (F.col(f"{c}_total") + w)).alias(f"{c}_left") for c, w in CLASSES.items()],
+    )
+    contexts = saved(contexts, "letter-contexts")
+    rows = saved(typed.join(contexts, "context"), "letter-counts")
+
+    def smoothed(name: str) -> Column:
+        return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.col(f"{name}_all") + F.col(f"{name}_left") * F.col("backoff")
+
+    level = rows.where("letters = 1").withColumn("backoff", F.lit(1 / 256))
+    found = []
+    for letters in range(1, ORDERS + 1):
+        ratio = F.log(smoothed("toxic")) - F.log(smoothed("ordinary"))
+        n = F.col("toxic") + F.col("ordinary")
+        done = saved(level.select("gram", n.alias("n"), ratio.alias("ratio"), smoothed("types").alias("shared")), "letter-level")
+        found.append(done.select(F.col("gram").alias("key"), "n", "ratio"))
+        level = rows.where(F.col("letters") == letters + 1).join(
+            done.select(F.col("gram").alias("suffix"), F.col("shared").alias("backoff")), "suffix"
         )
 
+    def starts_word(key: str) -> Column:
+        return F.hex(key).startswith(f"1{START.hex()}")
 
-@dataclass
-class GramRatios:
-    """Log-likelihood ratios by sequence, and by context for sequences never seen."""
+    seen = found[-1]
+    for part in found[1:-1]:
+        seen = seen.unionByName(part.where(starts_word("key")))
+    unseen = contexts.where(starts_word("context") | (F.col("context") >= 1 << 8 * (ORDERS - 1))).select(
+        (-F.col("context")).alias("key"), F.col("context_n").alias("n"),
+        (F.log("toxic_left") - F.log("ordinary_left")).alias("ratio"),
+    )
+    return saved(seen.unionByName(unseen), "letter-ratios")
 
-    ratios: np.ndarray
-    unseen: np.ndarray
 
-    def compare(self, words: list[str]) -> np.ndarray:
-        """Toxic less ordinary log-likelihood of each word."""
-        if not words:
-            return np.zeros(0)
-        slots, depth, word = letter_grams(words)
-        order = np.minimum(depth, ORDERS - 1)
-        at = np.arange(len(depth))
-        ratio = self.ratios[slots[order, at]]
-        missing = np.flatnonzero(np.isnan(ratio) & (depth > 0))
-        ratio[missing] = self.unseen[slots[order[missing] - 1, missing - 1]]
-        return np.bincount(word, weights=np.where(depth > 0, ratio, 0.0), minlength=len(words))
+def most_common(rows: DataFrame, most: int) -> tuple[DataFrame, bool]:
+    """At most ``most`` rows with the largest ``n``, and whether these are all."""
+    size = F.floor(F.log2("n"))
+    sizes = rows.groupBy(size.alias("size")).count().toPandas().sort_values("size", ascending=False)
+    fit = sizes["size"][(sizes["count"].cumsum() <= most).to_numpy()]
+    least = int(fit.min()) if len(fit) else 64
+    return rows.where(size >= least), len(fit) == len(sizes)
 
 
 @dataclass
-class ToxicityModel:
-    """The ratios, which every executor holds once, and the logistic curve."""
+class CommonRatios:
+    """The ratios of the most common keys, sorted; ``whole`` says that there are no others."""
 
-    ratios: Broadcast
-    curve: np.ndarray
+    keys: np.ndarray
+    ratios: np.ndarray
+    whole: bool
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The ratio of each key, NaN where it is not held."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], np.nan)
 
-def kneser_ney(grams: pd.DataFrame) -> GramRatios:
-    """Log-likelihood ratio of every sequence, and of an unseen one after every context."""
-    size = ORDERS << SLOT_BITS
-    gram, context, suffix = (grams[c].to_numpy() for c in ("gram", "context", "suffix"))
-    order = gram >> SLOT_BITS
-    classes = [grams["toxic"].to_numpy(), grams["ordinary"].to_numpy()]
-    ratios, unseen = np.full(size, np.nan, dtype=np.float32), np.zeros(size, dtype=np.float32)
-    # In how many longer sequences each one occurs; those that start a word count as often as they occur.
-    longer = np.bincount(suffix[order > 0], minlength=size)[gram]
-    types = np.where(longer > 0, longer, classes[0] + classes[1])
-    shared = np.zeros(size)
-    for k in range(ORDERS):
-        rows = np.flatnonzero(order == k)
-        g, before = gram[rows], context[rows]
-        backoff = shared[suffix[rows]] if k else np.full(len(rows), 1 / 256)
 
-        def smoothed(counts: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
-            total = np.bincount(before, weights=counts, minlength=size)
-            kinds = np.bincount(before, weights=counts > 0, minlength=size)
-            left = (weight + DISCOUNT * kinds) / np.maximum(total + weight, 1e-9)
-            return np.maximum(counts - DISCOUNT, 0) / (total[before] + weight) + left[before] * backoff, left
+@dataclass
+class ToxicityModel:
+    """The table of ratios and the logistic curve."""
 
-        (toxic, toxic_left), (ordinary, ordinary_left) = (smoothed(c[rows], SHARED_WEIGHT) for c in classes)
-        ratios[g] = np.log(toxic) - np.log(ordinary)
-        contexts = np.unique(before)
-        if k:
-            unseen[contexts] = np.log(toxic_left[contexts]) - np.log(ordinary_left[contexts])
-        shared[g] = smoothed(types[rows], 0.0)[0]
-    return GramRatios(ratios, unseen)
+    ratios: DataFrame
+    curve: np.ndarray
 
 
 def pack_words(text: str | None) -> bytes:
@@ -171,24 +177,90 @@ def unpack_words(packed: bytes) -> Iterator[tuple[str, int]]:
     return zip(fields[::2], map(int, fields[1::2]))
 
 
-def document_evidence(texts: list[str | None], model: GramRatios, known: dict[str, float]) -> np.ndarray:
-    """Per document: the ratio of its most telling word, and the mean ratio per word."""
-    if len(texts) > DOCUMENTS_AT_ONCE:
-        parts = range(0, len(texts), DOCUMENTS_AT_ONCE)
-        return np.concatenate([document_evidence(texts[at : at + DOCUMENTS_AT_ONCE], model, known) for at in parts])
-    split = [Counter(words_of(t)) for t in texts]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    new = list({w for words in split for w in words} - known.keys())
-    for at in range(0, len(new), WORDS_AT_ONCE):
-        part = new[at : at + WORDS_AT_ONCE]
-        known.update(zip(part, model.compare(part).tolist()))
-    evidence = np.zeros((len(texts), 2))
-    for i, words in enumerate(split):
-        if words:
-            ratios = [known[w] for w in words]
-            evidence[i] = max(ratios), sum(r * n for r, n in zip(ratios, words.values())) / words.total()
-    return evidence
+def score_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Add ``ratio`` to distinct words (word, n): toxic less ordinary log-likelihood."""
+    common, whole = most_common(ratios, COMMON_GRAMS)
+    held = common.select("key", "ratio").toPandas().sort_values("key")
+    shared = words.sparkSession.sparkContext.broadcast(
+        CommonRatios(held["key"].to_numpy(dtype=np.int64), held["ratio"].to_numpy(dtype=np.float64), whole)
+    )
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys, depth, word = letter_grams(batch["word"].tolist())
+            here = np.flatnonzero(depth > 0)
+            grams, word = keys[np.minimum(depth[here], ORDERS - 1), here], word[here]
+            found = shared.value.find(grams)
+            missing = np.flatnonzero(np.isnan(found))
+            if shared.value.whole:
+                found[missing] = shared.value.find(-(grams[missing] >> 8))
+            ratio = np.bincount(word, weights=np.nan_to_num(found), minlength=len(batch))
+            yield batch.assign(ratio=ratio, gram=0)
+            if len(missing) and not shared.value.whole:
+                yield pd.DataFrame({"word": batch["word"].to_numpy()[word[missing]], "n": 0, "ratio": 0.0, "gram": grams[missing]})
+
+    scored = words.mapInPandas(score, "word string, n bigint, ratio double, gram bigint")
+    if whole:
+        return saved(scored.drop("gram"), "word-ratios")
+    scored = saved(scored, "open-words")
+    seen = ratios.select(F.col("key").alias("gram"), F.col("ratio").alias("seen"))
+    unseen = ratios.select((-F.col("key")).alias("context"), F.col("ratio").alias("unseen"))
+    looked_up = (
+        scored.where("gram > 0").join(seen, "gram", "left")
+        .withColumn("context", F.shiftright("gram", 8)).join(unseen, "context", "left")
+        .select("word", "n", F.coalesce("seen", "unseen", F.lit(0.0)).alias("ratio"))
+    )
+    both = scored.where("gram = 0").drop("gram").unionByName(looked_up)
+    return saved(both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("ratio").alias("ratio")), "word-ratios")
+
+
+def document_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Replace ``text`` by the ratio of its most telling word (``top``) and the mean ratio per word (``mean``)."""
+
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(set(words_of(text)))
+                if len(counts) > COMMON_WORDS:
+                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                    counts.clear()
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+    words = docs.select("text").mapInPandas(distinct, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    scored = score_words(words, ratios)
+    common, whole = most_common(scored, COMMON_WORDS)
+    held = common.select("word", "ratio").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(held["word"], held["ratio"].tolist())))
+
+    def look_up(texts: pd.Series) -> pd.DataFrame:
+        known, rows = shared.value, []
+        for text in texts:
+            words = Counter(words_of(text))
+            found = [(known[w], n) for w, n in words.items() if w in known]
+            rare = [w for w in words if w not in known] if len(found) < len(words) else []
+            top = max(found)[0] if found else None
+            rows.append((top, sum(r * n for r, n in found), words.total(), rare, [words[w] for w in rare]))
+        return pd.DataFrame(rows, columns=["top", "sum", "n_words", "rare", "times"])
+
+    partial = F.pandas_udf(look_up, "top double, sum double, n_words bigint, rare array<string>, times array<int>")
+    others = [c for c in docs.columns if c != "text"]
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), *others, partial("text").alias("e")), "evidence")
+    top, total = F.col("e.top"), F.col("e.sum")
+    if not whole:
+        rare = rows.select("row", F.explode(F.arrays_zip("e.rare", "e.times")).alias("w")).select(
+            "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times")
+        )
+        found = rare.join(scored, "word").groupBy("row").agg(
+            F.max("ratio").alias("rare_top"), F.sum(F.col("ratio") * F.col("times")).alias("rare_sum")
+        )
+        rows = rows.join(found, "row", "left")
+        top, total = F.greatest(top, "rare_top"), total + F.coalesce("rare_sum", F.lit(0.0))
+    mean = total / F.greatest("e.n_words", F.lit(1))
+    return rows.select(*others, F.coalesce(top, F.lit(0.0)).alias("top"), mean.alias("mean"))
 
 
 def fit_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -215,17 +287,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     counted = marked.join(left_out, "doc_id", "left_anti")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        grams, counts = GramCounts(), {}
+        counts: dict[str, list[int]] = {}
         for batch in batches:
             for packed, label in zip(batch["words"], batch["label"]):
                 for word, n in unpack_words(packed):
                     counts.setdefault(word, [0, 0])[label] += n
                 if len(counts) > WORDS_AT_ONCE:
-                    grams.add(counts)
+                    yield count_grams(counts)
                     counts = {}
         if counts:
-            grams.add(counts)
-        yield grams.rows()
+            yield count_grams(counts)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -238,41 +309,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         .mapInPandas(pack, packed)
         .join(counted, "doc_id")
         .select("words", "label")
-        .mapInPandas(grams, GRAMS)
-        .groupBy("gram")
-        .agg(F.max("context").alias("context"), F.max("suffix").alias("suffix"), F.sum("toxic").cast("float").alias("toxic"),
-             F.sum("ordinary").cast("float").alias("ordinary"))
-        .toPandas()
+        .mapInPandas(grams, "gram bigint, letters int, toxic double, ordinary double")
+        .groupBy("gram", "letters")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     )
-    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(kneser_ney(table)), np.zeros(3))
-    sample = texts.join(left_out, "doc_id").select("text", "label")
-    ratios = model.ratios
-
-    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, float] = {}
-        for batch in batches:
-            top, mean = document_evidence(batch["text"].tolist(), ratios.value, known).T
-            yield pd.DataFrame({"top": top, "mean": mean, "label": batch["label"]})
-
-    seen = sample.mapInPandas(evidence, "top double, mean double, label int").toPandas()
+    model = ToxicityModel(kneser_ney(table), np.zeros(3))
+    sample = saved(texts.join(left_out, "doc_id").select("text", "label"), "calibration")
+    seen = document_evidence(sample, model.ratios).toPandas()
     if len(seen):
         seen = seen.sort_values(["top", "mean", "label"])
         model.curve = fit_curve(seen[["top", "mean"]].to_numpy(), seen["label"].to_numpy(dtype=float))
     return model
 
 
-def toxicity_score(text: Column, model: ToxicityModel) -> Column:
-    """Probability that a whole text is toxic; NULL and empty texts score as texts without evidence."""
-
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
-        for texts in batches:
-            x = document_evidence(texts.tolist(), model.ratios.value, known)
-            curve = model.curve
-            yield pd.Series(1 / (1 + np.exp(-np.clip(curve[0] + x @ curve[1:], -30, 30))))
-
-    scored.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(scored, "double")(text)
+def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace ``text`` by ``score``, the probability that it is toxic; NULL and empty texts score as texts without evidence."""
+    start, by_top, by_mean = map(float, model.curve)
+    x = F.lit(start) + by_top * F.col("top") + by_mean * F.col("mean")
+    score = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), x))))
+    return document_evidence(docs, model.ratios).withColumn("score", score).drop("top", "mean")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -281,5 +336,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_toxicity(docs, labels.where(~held_out))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    scored = toxicity_scores(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
