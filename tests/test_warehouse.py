@@ -231,7 +231,7 @@ def test_failed_reload_keeps_the_old_rows_and_is_done_again(spark, sf0001):
     with pytest.raises(Exception):
         wh.reload_file(src, month, raw.withColumn("VendorID", F.lit(-1).cast("bigint")))
     assert sorted(map(repr, wh.table("taxi_trips").collect())) == before
-    latest = wh.table("load_ledger").orderBy(F.desc("loaded_at")).first()
+    latest = wh.table("load_ledger").orderBy(F.desc("load_number")).first()
     assert latest.file_name == month.file_name and latest.rows_loaded is None
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard import schemas
 from tripyard.functions.casts import UINT16_MAX, nan_to_null, strict_unsigned, typed_null
@@ -189,6 +190,23 @@ def eligible(spec: FeedSpec, source_file: Column | None = None) -> Column:
     return cond
 
 
+def oversized(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Raw rows with a zone id, code or count outside 0..65535, which no fact table can store.
+
+    Plain comparisons on raw columns, so the Parquet scan skips every row group whose statistics allow none.
+    """
+    types = {f.name.lower(): f.dataType for f in raw.schema}
+    sources = {rule.source for rule in spec.rules.values() if rule.kind == "unsigned"} | {spec.pickup_id, spec.dropoff_id}
+    bad = F.lit(False)
+    for name in sorted(sources):
+        large = F.col(name) >= UINT16_MAX + 1
+        if isinstance(types[name.lower()], T.FractionalType):
+            # NaN, a missing value, compares as larger than infinity.
+            large = large & (F.col(name) <= float("inf"))
+        bad = bad | (F.col(name) <= -1) | large
+    return raw.where(bad)
+
+
 def _column(name: str, rule: Rule, data_type) -> Column:
     type_name = data_type.simpleString()
     if rule.kind == "copy":

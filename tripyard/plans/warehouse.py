@@ -8,14 +8,17 @@ Layout (all Parquet, under one root folder, registered in one database):
   large for one task becomes several Parquet files whose key ranges do not overlap.
 * ``fhv_trips_quarantine`` / ``taxi_trips_quarantine``: rows a load refused,
   with a reason, also by ``filename``; views ``*_rejected`` show the rows.
-* ``taxi_zones``, ``weather_observations``: dimensions, sorted by their key.
+* ``taxi_zones``, ``weather_observations``: dimensions, sorted by their key and
+  kept in versions (``table_versions``).
 * ``daily_weather_conditions``: a replaceable view in metric units.
-* ``load_ledger``: one row per finished source file.
+* ``load_ledger``: one row per load of a source file.
+* ``load_faults``: files that a build set aside, with their fault.
 
 Loads are idempotent: a source file's rows are written by dynamic partition
 overwrite, which replaces exactly the partitions of the files being loaded,
-and the ledger is appended only after both writes committed.  A load that
-stops at any point is therefore repeated from the ledger without duplicates.
+and a fact table's files enter the ledger only after their rows committed.  A
+load that stops at any point is therefore repeated from the ledger without
+duplicates.  A file that cannot be loaded never stops the others.
 """
 
 from __future__ import annotations
@@ -23,10 +26,10 @@ from __future__ import annotations
 import uuid
 from urllib.parse import unquote
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard import schemas
@@ -40,6 +43,9 @@ from tripyard.functions.weather import (
 from tripyard.operators import conform
 from tripyard.operators.file_selection import pending_sources
 from tripyard.operators.lookups import checked_dimension
+from tripyard.operators.normalise import SPECS, oversized
+from tripyard.plans.dimensions import VERSIONS_DDL, VersionedTables
+from tripyard.plans.ledger import LEDGER_DDL, LoadLedger, SourceFile
 from tripyard.plans.trips import TripSource
 from tripyard.session import apply_runtime_defaults, new_shared_folder, path_exists
 
@@ -59,24 +65,19 @@ SELECT observation_date,
 FROM {{weather}}
 """
 
-LEDGER_DDL = (
-    "file_name string, filename string, feed string, rows_loaded bigint, rows_rejected bigint, "
-    "load_id string, loaded_at timestamp_ntz, min_pickup timestamp_ntz, max_pickup timestamp_ntz"
+FAULTS_DDL = (
+    "file_name string, filename string, feed string, fault string, detail string, size_bytes bigint, "
+    "modified_at timestamp_ntz, load_id string, found_at timestamp"
 )
 
 
-@dataclass(frozen=True)
-class SourceFile:
-    file_name: str
-    stem: str
-    feed: str
-
-
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.ledger = LoadLedger(spark, self.name("load_ledger"))
+        self.versions = VersionedTables(spark, self.root, self.name)
         apply_runtime_defaults(spark)
 
     @classmethod
@@ -109,9 +110,12 @@ class Warehouse:
                 f"CREATE OR REPLACE VIEW {self.name(fact + '_rejected')} AS "
                 f"SELECT * FROM {self.name(fact + '_quarantine')} WHERE reason IS NOT NULL"
             )
-        self._create("taxi_zones", schemas.TAXI_ZONES_DDL, partitioned=False)
-        self._create("weather_observations", schemas.WEATHER_DDL, partitioned=False)
         self._create("load_ledger", LEDGER_DDL, partitioned=False)
+        self._create("load_faults", FAULTS_DDL, partitioned=False)
+        self._create("table_versions", VERSIONS_DDL, partitioned=False)
+        for table, ddl in (("taxi_zones", schemas.TAXI_ZONES_DDL), ("weather_observations", schemas.WEATHER_DDL)):
+            self._create(table, ddl, partitioned=False)
+            self.versions.attach(table)
         sql(
             f"CREATE OR REPLACE VIEW {self.name('daily_weather_conditions')} AS "
             + DAILY_WEATHER_VIEW_SQL.format(weather=self.name("weather_observations"))
@@ -128,7 +132,7 @@ class Warehouse:
     # Dimensions ------------------------------------------------------------
 
     def load_zones(self, zones: DataFrame) -> None:
-        """Replace the zone dimension; a repeated location_id fails before anything is written."""
+        """Replace the zone dimension; a zone lookup with a repeated location_id leaves it as it is."""
         dim = checked_dimension(zones, "location_id", "zone lookup")
         rows = dim.df.select(
             F.col("location_id").cast("int").alias("location_id"),
@@ -136,11 +140,10 @@ class Warehouse:
             F.col("zone").cast("string").alias("zone"),
             F.lit(None).cast("string").alias("service_zone"),
         )
-        # The check above bounds the dimension's size, so one sorted file is safe.
-        rows.repartition(1).sortWithinPartitions("location_id").write.insertInto(self.name("taxi_zones"), overwrite=True)
+        self.versions.replace("taxi_zones", rows)
 
     def load_weather(self, weather: DataFrame) -> None:
-        """Replace the weather table, checking each value fits its narrow type."""
+        """Replace the weather table; observations with a value too large for it leave it as it is."""
         rows = weather.select(
             F.coalesce(
                 F.col("observation_date").cast("date"), F.raise_error(F.lit("NULL observation_date")).cast("date")
@@ -149,10 +152,7 @@ class Warehouse:
             strict_unsigned(F.col("max_temperature"), "max_temperature", 255, "smallint").alias("max_temperature"),
             _signed_byte(F.col("min_temperature")).alias("min_temperature"),
         )
-        # One row per observed day (plus corrections): bounded by the calendar, so one sorted file.
-        rows.coalesce(1).sortWithinPartitions("observation_date").write.insertInto(
-            self.name("weather_observations"), overwrite=True
-        )
+        self.versions.replace("weather_observations", rows)
 
     # Facts -----------------------------------------------------------------
 
@@ -231,8 +231,9 @@ class Warehouse:
         files: list[SourceFile],
         load_id: str,
         before_ledger: Callable[[list[SourceFile]], None] | None = None,
+        loaded_by: str = "batch",
     ) -> None:
-        """Load the trip rows of ``files`` into the facts, then record them in the ledger."""
+        """Load the trip rows of ``files``, one fact table after the other, and record each table's files."""
         for fact, feeds in FEEDS_OF_FACT.items():
             mine = [f for f in files if f.feed in feeds]
             if not mine:
@@ -241,51 +242,28 @@ class Warehouse:
             for feed in feeds:
                 names = [f.file_name for f in mine if f.feed == feed]
                 if names:
-                    raw_rows = src.tables.feed(feed).where(F.col("source_file").isin(names))
-                    parts.append(src.normalise_rows(feed, raw_rows))
+                    parts.append(src.normalise_rows(feed, src.tables.feed_files(feed, names)))
             self.write_fact(fact, reduce(DataFrame.unionByName, parts), sorted({f.stem for f in mine}))
-        if before_ledger is not None:
-            before_ledger(files)
-        self._record(files, load_id)
+            if before_ledger is not None:
+                before_ledger(mine)
+            self._record(fact, mine, load_id, loaded_by)
 
-    def _record(self, files: list[SourceFile], load_id: str) -> None:
-        listing = self.spark.createDataFrame(
-            [(f.file_name, f.stem, f.feed) for f in files], "file_name string, filename string, feed string"
-        )
-        counts = []
-        for fact, feeds in FEEDS_OF_FACT.items():
-            stems = sorted({f.stem for f in files if f.feed in feeds})
-            if not stems:
-                continue
-            loaded = self.rows_per_file(fact, stems).withColumnRenamed("rows", "rows_loaded")
-            rejected = (
-                self.rows_per_file(f"{fact}_quarantine", stems)
-                .select("filename", F.col("rows").alias("rows_rejected"))
-            )
-            counts.append(
-                listing.where(F.col("feed").isin(list(feeds)))
-                .join(loaded, "filename", "left")
-                .join(rejected, "filename", "left")
-            )
-        ledger = reduce(DataFrame.unionByName, counts).select(
-            "file_name",
-            "filename",
-            "feed",
-            F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-            F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
-            F.lit(load_id).alias("load_id"),
-            F.localtimestamp().cast("timestamp_ntz").alias("loaded_at"),
-            "min_pickup",
-            "max_pickup",
-        )
-        ledger.coalesce(1).write.insertInto(self.name("load_ledger"))
+    def _record(self, fact: str, files: list[SourceFile], load_id: str, loaded_by: str = "batch") -> None:
+        stems = sorted({f.stem for f in files})
+        loaded = self.rows_per_file(fact, stems).withColumnRenamed("rows", "rows_loaded")
+        rejected = self.rows_per_file(f"{fact}_quarantine", stems).select("filename", F.col("rows").alias("rows_rejected"))
+        entries = self.ledger.listed(files).join(loaded, "filename", "left").join(rejected, "filename", "left")
+        self.ledger.record(entries.fillna(0, ["rows_loaded", "rows_rejected"]), load_id, loaded_by)
 
     def pending(self, src: TripSource) -> DataFrame:
-        """Eligible landing files neither staged complete nor finished by their latest load."""
+        """Eligible landing files neither staged complete nor loaded with their present contents.
+
+        A file whose size or time of change is no longer that of its last load was
+        delivered again, and is pending again.
+        """
+        listing = src.tables.landing.select("file_name", "size_bytes", F.col("modified_at").cast("timestamp_ntz").alias("modified_at"))
         todo = pending_sources(src.tables.landing, src.tables.staged)
-        finished = F.max_by(F.col("rows_loaded").isNotNull(), F.col("loaded_at"))
-        done = self.table("load_ledger").groupBy("file_name").agg(finished.alias("finished")).where("finished")
-        return todo.join(done, "file_name", "left_anti")
+        return todo.join(self.ledger.up_to_date(listing), "file_name", "left_anti").join(listing, "file_name")
 
     def _refuse_shared_stems(self, files: list[SourceFile]) -> None:
         """Two files with one stem would write the same partition and lose rows of one of them."""
@@ -297,6 +275,68 @@ class Warehouse:
         if shared:
             raise ValueError(f"landing files share a stem, rename or remove one: {'; '.join(shared)}")
 
+    def find_faults(self, src: TripSource, files: list[SourceFile]) -> dict[SourceFile, tuple[str, str | None]]:
+        """(fault, detail) of the files that cannot be loaded.
+
+        ``unreadable``: no Parquet file, or one cut short.  ``missing_column``: without
+        a column that every trip needs.  ``bad_value``: holds a number too large for its
+        fact table.  The search for such numbers reads only the row groups whose
+        statistics allow one.
+        """
+        found: dict[SourceFile, tuple[str, str | None]] = {}
+        for feed in sorted({f.feed for f in files}):
+            mine = {f.file_name: f for f in files if f.feed == feed}
+            faults = src.tables.file_faults(feed, sorted(mine))
+            sound = sorted(mine.keys() - faults.keys())
+            if sound:
+                rows = oversized(src.tables.feed_files(feed, sound), SPECS[feed])
+                faults |= {r.source_file: ("bad_value", None) for r in rows.select("source_file").distinct().collect()}
+            found |= {mine[name]: fault for name, fault in faults.items()}
+        return found
+
+    def _set_aside(self, faults: dict[SourceFile, tuple[str, str | None]], load_id: str) -> None:
+        if faults:
+            rows = [(f.file_name, f.stem, f.feed, *fault, f.size_bytes, f.modified_at, load_id) for f, fault in faults.items()]
+            faulty = self.spark.createDataFrame(rows, FAULTS_DDL.removesuffix(", found_at timestamp"))
+            faulty.withColumn("found_at", F.current_timestamp()).coalesce(1).write.insertInto(self.name("load_faults"))
+
+    def load_sound_files(
+        self,
+        src: TripSource,
+        files: list[SourceFile],
+        load_id: str,
+        before_ledger: Callable[[list[SourceFile]], None] | None = None,
+        loaded_by: str = "batch",
+    ) -> None:
+        """Load ``files``, setting aside in ``load_faults`` those that cannot be loaded.
+
+        Damage that only shows while rows are read makes a load fail.  Its files are
+        then loaded in ever smaller groups until the damaged ones stand alone, with
+        the fault ``failed``.  Where not a single file loads, the error is raised.
+        """
+        faults = self.find_faults(src, files)
+        self._set_aside(faults, load_id)
+        waiting, errors, loaded = [[f for f in files if f not in faults]], {}, False
+        while waiting:
+            group = waiting.pop()
+            try:
+                self.load_files(src, group, load_id, before_ledger, loaded_by)
+                loaded = loaded or bool(group)
+            except PySparkException as error:
+                if len(group) > 1:
+                    waiting += [group[len(group) // 2 :], group[: len(group) // 2]]
+                else:
+                    errors[group[0]] = error
+        if errors and not loaded:
+            raise next(iter(errors.values()))
+        self._set_aside({f: ("failed", str(error)[:1000]) for f, error in errors.items()}, load_id)
+
+    def faulty_files(self) -> DataFrame:
+        """Files set aside that were not loaded since, with their latest fault."""
+        latest = self.table("load_faults").groupBy("file_name").agg(F.max_by(F.struct("*"), "found_at").alias("last"))
+        mended = self.ledger.latest().where("rows_loaded IS NOT NULL").select("file_name", "loaded_at")
+        return latest.select("last.*").join(mended, "file_name", "left").where("loaded_at IS NULL OR loaded_at < found_at").drop("loaded_at")
+
     def run(
         self,
         src: TripSource,
@@ -308,13 +348,14 @@ class Warehouse:
 
         Files are taken in name order, ``files_per_batch`` at a time (all at
         once by default).  ``max_batches`` stops the run early, as a scheduler
-        would between slots.  Returns the ledger rows this run wrote.
+        would between slots.  Returns the ledger rows this run wrote; files that
+        could not be loaded are in :meth:`faulty_files` and stay pending.
         """
         self.create()
         self.load_zones(src.tables.zones)
         self.load_weather(src.tables.weather)
         # The pending list is file metadata (one row per landing file), not trip data.
-        pending = [SourceFile(r.file_name, r.stem, r.feed) for r in self.pending(src).orderBy("file_name").collect()]
+        pending = self.pending_files(src)
         self._refuse_shared_stems(pending)
         size = files_per_batch or max(len(pending), 1)
         batches = [pending[i : i + size] for i in range(0, len(pending), size)]
@@ -322,11 +363,15 @@ class Warehouse:
         for i, batch in enumerate(batches):
             if max_batches is not None and i >= max_batches:
                 break
-            self.load_files(src, batch, load_id, before_ledger)
+            self.load_sound_files(src, batch, load_id, before_ledger)
         return self.table("load_ledger").where(F.col("load_id") == load_id).select(
             "file_name", "filename", "feed", "rows_loaded", "rows_rejected"
         )
 
+    def pending_files(self, src: TripSource) -> list[SourceFile]:
+        rows = self.pending(src).orderBy("file_name").collect()
+        return [SourceFile(r.file_name, r.stem, r.feed, r.size_bytes, r.modified_at) for r in rows]
+
     def reload_file(self, src: TripSource, source: SourceFile, raw_rows: DataFrame) -> None:
         """Replace the rows of one source file with ``raw_rows`` (that file's raw trip rows).
 
@@ -335,42 +380,18 @@ class Warehouse:
         as unfinished, so that the next build loads it again if this one stops
         half-way, and then gains a row with the new counts.
         """
-        self._mark_unfinished([source])
+        self.ledger.mark_unfinished([source])
         fact = FACT_OF_FEED[source.feed]
         rows = src.normalise_rows(source.feed, raw_rows.where(F.col("source_file") == source.file_name))
         self.write_fact(fact, rows, [source.stem])
-        self._record([source], uuid.uuid4().hex)
+        self._record(fact, [source], uuid.uuid4().hex)
 
     def reload_files(self, src: TripSource, sources: list[SourceFile]) -> None:
-        """Load files that were delivered again from ``src``, replacing their earlier rows."""
+        """Load ``sources`` again from ``src``, replacing their earlier rows."""
         if sources:
-            self._mark_unfinished(sources)
+            self.ledger.mark_unfinished(sources)
             self.load_files(src, sources, uuid.uuid4().hex)
 
-    def _mark_unfinished(self, sources: list[SourceFile]) -> None:
-        rows = self.spark.createDataFrame(
-            [(s.file_name, s.stem, s.feed) for s in sources], "file_name string, filename string, feed string"
-        )
-        columns = {f.name: F.lit(None).cast(f.dataType) for f in self.table("load_ledger").schema if f.name not in rows.columns}
-        columns["loaded_at"] = F.localtimestamp().cast("timestamp_ntz")
-        rows.select("file_name", "filename", "feed", *[c.alias(n) for n, c in columns.items()]).write.insertInto(
-            self.name("load_ledger")
-        )
-
-    def load_history(self) -> DataFrame:
-        """Every finished load of every source file, numbered in time order; loads that failed have no row."""
-        loads = Window.partitionBy("file_name").orderBy("loaded_at")
-        return self.table("load_ledger").where("rows_loaded IS NOT NULL").select(
-            "file_name",
-            "filename",
-            "feed",
-            F.row_number().over(loads).cast("int").alias("attempt"),
-            "rows_loaded",
-            "rows_rejected",
-            F.col("loaded_at").cast("timestamp").alias("finished_at"),
-            F.lead("loaded_at").over(loads).isNull().alias("is_current"),
-        )
-
     def trips_between(self, fact: str, start, end) -> DataFrame:
         """Rows of ``fact`` with ``start <= pickup_datetime < end``, reading only files that can hold them.
 
@@ -380,9 +401,9 @@ class Warehouse:
         reach the ledger through :meth:`run` and :meth:`reload_file`; rows
         written with a bare :meth:`write_fact` are not covered.
         """
-        ledger = self.table("load_ledger").where(F.col("rows_loaded") > 0)
-        latest = ledger.groupBy("filename").agg(
-            F.max_by(F.struct("min_pickup", "max_pickup"), F.col("loaded_at")).alias("_span")
+        # A file whose last load did not finish still holds the rows of the one before.
+        latest = self.table("load_ledger").where("rows_loaded IS NOT NULL").groupBy("filename").agg(
+            F.max_by(F.struct("min_pickup", "max_pickup"), F.col("load_number")).alias("_span")
         )
         lo, hi = _wall_clock(start), _wall_clock(end)
         # One row per loaded file: file metadata, not trip data.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLES = {"fhv": "fhv_feed", "fhvhv": "fhvhv_feed", "green": "green_feed", "yellow": "yellow_feed"}
 
@@ -42,6 +43,14 @@ class TripTables:
     def feed(self, feed: str) -> DataFrame:
         return self.table(FEED_TABLES[feed])
 
+    def feed_files(self, feed: str, names: list[str]) -> DataFrame:
+        """Raw trip rows of some source files."""
+        return self.feed(feed).where(F.col("source_file").isin(names))
+
+    def file_faults(self, feed: str, names: list[str]) -> dict[str, tuple[str, str | None]]:
+        """Rows of a table were read once already, so none of their files is unreadable or lacks a column."""
+        return {}
+
     @property
     def zones(self) -> DataFrame:
         return self.table("zone_lookup")
