@@ -34,7 +34,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--root", required=True, help="warehouse folder")
     build.add_argument("--database", default="trip_warehouse")
     build.add_argument("--files-per-batch", type=int, default=None)
-    stream = sub.add_parser("stream", help="ingest monthly files continuously as they land")
+    stream = sub.add_parser("stream", help="load monthly files into a warehouse continuously as they land")
+    stream.add_argument("--database", default="trip_warehouse")
     stream.add_argument("--landing", required=True, help="landing folder shared by the four feeds")
     stream.add_argument("--data", help="folder holding the lookup tables as <table>.parquet")
     stream.add_argument("--zones", help="headerless zone CSV")
@@ -69,17 +70,14 @@ def main(argv: list[str] | None = None) -> int:
         from tripyard.streaming.ingest import StreamingIngest
 
         if args.data:
-            lookups = TripSource(spark, args.data)
+            lookups = TripSource(spark, args.data).tables
         else:
             from tripyard.sources.landing import LandingTables
 
-            lookups = TripSource(spark, tables=LandingTables(spark, args.landing, args.zones, args.bases, args.weather))
-        ingest = StreamingIngest.from_landing_folder(spark, args.root, args.landing, lookups, args.max_files_per_trigger)
-        if args.once:
-            ingest.run_available()
-        else:
-            for query in ingest.start(available_now=False):
-                query.awaitTermination()
+            lookups = LandingTables(spark, args.landing, args.zones, args.bases, args.weather)
+        warehouse = Warehouse(spark, args.root, args.database)
+        ingest = StreamingIngest(warehouse, args.landing, lookups, args.max_files_per_trigger)
+        ingest.start(available_now=args.once).awaitTermination()
         return 0
     if args.landing:
         from tripyard.sources.landing import LandingTables

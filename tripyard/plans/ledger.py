@@ -62,7 +62,8 @@ class LoadLedger:
 
     def mark_unfinished(self, files: list[SourceFile]) -> None:
         """From now on, and until they are recorded again, the next build takes these files as pending."""
-        self._append(self.listed(files))
+        if files:
+            self._append(self.listed(files))
 
     def latest(self) -> DataFrame:
         """The last row of every file."""

@@ -10,6 +10,7 @@ task, and only narrow fingerprints are shuffled.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 from tripyard import schemas
 from tripyard.functions.files import feed_of
 from tripyard.functions.fingerprint import row_fingerprint
+from tripyard.operators.file_selection import landing_manifest
+from tripyard.plans.ledger import SOURCE_DDL, SourceFile
 from tripyard.plans.trips import TripSource
-from tripyard.plans.warehouse import FEEDS_OF_FACT, Warehouse
-from tripyard.session import new_shared_folder
+from tripyard.plans.warehouse import FACT_OF_FEED, FEEDS_OF_FACT, Warehouse
+from tripyard.session import new_shared_folder, path_exists
 from tripyard.sources.staging_csv import read_staged_csv, staged_files, staged_stem, write_staged_csv
 
 
@@ -66,15 +69,82 @@ def staging_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("filename", feed_of(F.col("filename")).alias("feed"), "rows", "rows_read_back", "mismatched_rows")
 
 
-def import_staged(wh: Warehouse, folder: str, fact: str) -> None:
-    """Load one fact table's staged CSV outputs, bound by header name, with the fact load's rules.
+def import_staged(wh: Warehouse, folder: str, fact: str, feeds: tuple[str, ...] | None = None) -> None:
+    """Load one fact table's staged CSV outputs, or those of some of its ``feeds``, with the fact load's rules.
 
-    The folder may hold outputs of other feeds; the names of the source files tell them apart.
+    Columns are bound by header name.  The folder may hold outputs of other feeds; the
+    names of the source files tell them apart.
     """
-    stems = {s for s in map(staged_stem, staged_files(wh.spark, folder)) if s.split("_", 1)[0] in FEEDS_OF_FACT[fact]}
+    feeds = FEEDS_OF_FACT[fact] if feeds is None else feeds
+    stems = {s for s in map(staged_stem, staged_files(wh.spark, folder)) if s.split("_", 1)[0] in feeds}
     wh.write_fact(fact, read_staged_csv(wh.spark, folder, schemas.FACTS[fact][0], stems), sorted(stems))
 
 
+EXPORTS_DDL = f"{SOURCE_DDL}, rows bigint, export_number bigint, exported_at timestamp"
+
+
+class StagingFolder:
+    """One folder of staged CSV months that exports fill and imports read, feed by feed.
+
+    Every exported month gets a mark once its rows are complete.  A month without a
+    mark, such as one whose export stopped half-way, counts as not staged: the next
+    export writes it again, and no import reads it.  Marks also keep the size and time
+    of change of the source file, so a month delivered again is exported again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._marks = f"{self.folder}/_exports"
+
+    def exports(self) -> DataFrame:
+        """The last export of every month."""
+        if not path_exists(self.spark, self._marks):
+            return self.spark.createDataFrame([], EXPORTS_DDL)
+        marks = self.spark.read.schema(EXPORTS_DDL).parquet(self._marks)
+        return marks.groupBy("file_name").agg(F.max_by(F.struct("*"), "export_number").alias("last")).select("last.*")
+
+    def not_staged(self, src: TripSource) -> list[SourceFile]:
+        """Eligible landing files without a complete export of their present contents."""
+        files = landing_manifest(src.tables.landing).where("eligible")
+        contents = F.struct("size_bytes", "modified_at")
+        done = self.exports().select("file_name", contents.alias("then"))
+        rows = files.withColumn("now", contents).join(done, "file_name", "left").where("then IS NULL OR NOT now <=> then")
+        # File metadata: one row per month.
+        return [SourceFile(r.file_name, r.stem, r.feed, r.size_bytes, r.modified_at) for r in rows.orderBy("file_name").collect()]
+
+    def export(self, src: TripSource) -> list[SourceFile]:
+        """Write the normalised rows of every month not yet staged; the outputs of other months stay as they are."""
+        files = self.not_staged(src)
+        number = (self.exports().agg(F.max("export_number")).first()[0] or 0) + 1
+        for fact, feeds in FEEDS_OF_FACT.items():
+            raw = {f: src.tables.feed_files(f, [s.file_name for s in files if s.feed == f]) for f in feeds if any(s.feed == f for s in files)}
+            if not raw:
+                continue
+            write_staged_csv(reduce(DataFrame.unionByName, [src.normalise_rows(f, rows) for f, rows in raw.items()]), self.folder)
+            counts = reduce(DataFrame.unionByName, [rows.groupBy("source_file").count() for rows in raw.values()])
+            held = {r.source_file: r["count"] for r in counts.collect()}
+            marks = [
+                (f.file_name, f.stem, f.feed, f.size_bytes, f.modified_at, held.get(f.file_name, 0), number) for f in files if f.feed in feeds
+            ]
+            rows = self.spark.createDataFrame(marks, EXPORTS_DDL.removesuffix(", exported_at timestamp"))
+            rows.withColumn("exported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self._marks)
+        return files
+
+    def import_feed(self, wh: Warehouse, feed: str) -> list[SourceFile]:
+        """Load one feed's complete exports into its fact table, unless the ledger has just these contents already."""
+        exports = self.exports().where(F.col("feed") == feed)
+        rows = exports.join(wh.ledger.up_to_date(exports), "file_name", "left_anti").orderBy("file_name").collect()
+        files = [SourceFile(r.file_name, r.filename, r.feed, r.size_bytes, r.modified_at) for r in rows]
+        if files:
+            fact = FACT_OF_FEED[feed]
+            # A month exported without rows may have older outputs.
+            stems = {r.filename for r in rows if r.rows}
+            staged = read_staged_csv(self.spark, self.folder, schemas.FACTS[fact][0], stems)
+            wh.load_rows(fact, staged, files, uuid.uuid4().hex, loaded_by="import")
+        return files
+
+
 def staging_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage normalised trips as CSV, import them into fresh fact tables, and count rows per file."""
     src = TripSource(spark, data_dir)

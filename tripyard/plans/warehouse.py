@@ -28,7 +28,6 @@ from urllib.parse import unquote
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ from tripyard.operators.normalise import SPECS, oversized
 from tripyard.plans.dimensions import VERSIONS_DDL, VersionedTables
 from tripyard.plans.ledger import LEDGER_DDL, LoadLedger, SourceFile
 from tripyard.plans.trips import TripSource
-from tripyard.session import apply_runtime_defaults, new_shared_folder, path_exists
+from tripyard.session import SPARK_ERRORS, apply_runtime_defaults, new_shared_folder, path_exists
 
 DEFAULT_DATABASE = "trip_warehouse"
 
@@ -167,13 +166,9 @@ class Warehouse:
         ``*_rejected`` view), so its stale rejects are replaced too; files
         without an earlier partition need neither.
         """
-        _, sort_cols = schemas.FACTS[fact]
         earlier = sorted(set(stems or ()) & self.partitions(fact))
         good = conform.accepted(normalised, fact)
-        # Ranges of file and key: a month too large for one task is split into files
-        # that follow one another in key order.
-        laid_out = good.repartitionByRange("filename", *sort_cols)
-        laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
+        self.replace_partitions(fact, good)
         # Only now, with the new rows in place, do old rows go of files that have no accepted row any more.
         if earlier:
             replaced = {r.filename for r in good.where(F.col("filename").isin(earlier)).select("filename").distinct().collect()}
@@ -185,6 +180,14 @@ class Warehouse:
             bad = bad.unionByName(self._quarantine_markers(fact, stale))
         bad.sortWithinPartitions("filename").write.insertInto(self.name(f"{fact}_quarantine"), overwrite=True)
 
+    def replace_partitions(self, fact: str, rows: DataFrame) -> None:
+        """Replace the stored rows of every source file present in ``rows``, which have the fact table's columns."""
+        _, sort_cols = schemas.FACTS[fact]
+        # Ranges of file and key: a month too large for one task is split into files
+        # that follow one another in key order.
+        laid_out = rows.repartitionByRange("filename", *sort_cols)
+        laid_out.sortWithinPartitions("filename", *sort_cols).write.insertInto(self.name(fact), overwrite=True)
+
     def _empty_partition(self, table: str, stem: str) -> None:
         """Replace one file's partition with no rows (a static partition overwrite).
 
@@ -243,12 +246,25 @@ class Warehouse:
                 names = [f.file_name for f in mine if f.feed == feed]
                 if names:
                     parts.append(src.normalise_rows(feed, src.tables.feed_files(feed, names)))
-            self.write_fact(fact, reduce(DataFrame.unionByName, parts), sorted({f.stem for f in mine}))
-            if before_ledger is not None:
-                before_ledger(mine)
-            self._record(fact, mine, load_id, loaded_by)
+            self.load_rows(fact, reduce(DataFrame.unionByName, parts), mine, load_id, before_ledger, loaded_by)
 
-    def _record(self, fact: str, files: list[SourceFile], load_id: str, loaded_by: str = "batch") -> None:
+    def load_rows(
+        self,
+        fact: str,
+        normalised: DataFrame,
+        files: list[SourceFile],
+        load_id: str,
+        before_ledger: Callable[[list[SourceFile]], None] | None = None,
+        loaded_by: str = "batch",
+    ) -> None:
+        """Replace the rows of ``files`` in one fact table, then record them; files without rows are emptied."""
+        self.write_fact(fact, normalised, sorted({f.stem for f in files}))
+        if before_ledger is not None:
+            before_ledger(files)
+        self.record_files(fact, files, load_id, loaded_by)
+
+    def record_files(self, fact: str, files: list[SourceFile], load_id: str, loaded_by: str = "batch") -> None:
+        """Enter ``files`` into the ledger with the rows that the tables hold of them now."""
         stems = sorted({f.stem for f in files})
         loaded = self.rows_per_file(fact, stems).withColumnRenamed("rows", "rows_loaded")
         rejected = self.rows_per_file(f"{fact}_quarantine", stems).select("filename", F.col("rows").alias("rows_rejected"))
@@ -322,7 +338,7 @@ class Warehouse:
             try:
                 self.load_files(src, group, load_id, before_ledger, loaded_by)
                 loaded = loaded or bool(group)
-            except PySparkException as error:
+            except SPARK_ERRORS as error:
                 if len(group) > 1:
                     waiting += [group[len(group) // 2 :], group[: len(group) // 2]]
                 else:
@@ -384,7 +400,7 @@ class Warehouse:
         fact = FACT_OF_FEED[source.feed]
         rows = src.normalise_rows(source.feed, raw_rows.where(F.col("source_file") == source.file_name))
         self.write_fact(fact, rows, [source.stem])
-        self._record(fact, [source], uuid.uuid4().hex)
+        self.record_files(fact, [source], uuid.uuid4().hex)
 
     def reload_files(self, src: TripSource, sources: list[SourceFile]) -> None:
         """Load ``sources`` again from ``src``, replacing their earlier rows."""

@@ -10,8 +10,13 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# What a failed read or write raises; which of the two depends on the cause.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 # Settings every job of this library expects.  Adaptive execution sizes
 # shuffles at run time and splits skewed partitions; dynamic partition
 # overwrite lets a reload replace exactly the partitions it writes.
