@@ -6,8 +6,7 @@ import tempfile
 
 from tripyard.__main__ import main
 from tripyard.jobs import JOBS
-from tripyard.plans.trips import TripSource
-from tripyard.streaming.ingest import StreamingIngest
+from tripyard.plans.warehouse import Warehouse
 
 
 def test_list_names_every_job(capsys):
@@ -44,7 +43,8 @@ def test_stream_once_ingests_landed_files(spark, sf0001):
     name = sorted(set(table.column("source_file").to_pylist()))[0]
     part = table.filter(pc.equal(table.column("source_file"), name)).drop_columns(["source_file"])
     pq.write_table(part, os.path.join(landing, name))
-    assert main(["stream", "--landing", landing, "--data", sf0001, "--root", f"{root}/out", "--once"]) == 0
-    ingest = StreamingIngest.from_landing_folder(spark, f"{root}/out", landing, TripSource(spark, sf0001))
-    assert ingest.table("fhv_trips").count() + ingest.table("fhv_trips_quarantine").count() == part.num_rows
-    assert ingest.table("taxi_trips").count() == 0
+    command = ["stream", "--landing", landing, "--data", sf0001, "--root", f"{root}/out", "--database", "streamed_wh", "--once"]
+    assert main(command) == 0
+    wh = Warehouse(spark, f"{root}/out", "streamed_wh")
+    assert wh.table("fhv_trips").count() + wh.table("fhv_trips_quarantine").count() == part.num_rows
+    assert wh.table("taxi_trips").count() == 0
