@@ -34,39 +34,47 @@ HAS_CHECKSUMS = 0x80
 NO_ID = -(1 << 63)
 END_OF_DOCUMENT = struct.pack("<I", 0)
 
-# Byte-level tokens never span the start of a white-space run, so text may be cut there.
+# Byte-level tokens never span the start of a white-space run, nor the place between a letter
+# and a punctuation mark, so text may be cut there.
 _SPACE = "\\t-\\r \x85\xa0  -     　"
-CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+CHUNK = re.compile(f"[{_SPACE}]*(?:[{_LETTERS}]+(?=[{_SPACE}.,;:!?])|[^{_SPACE}]+)|[{_SPACE}]+")
 CACHED_CHUNKS = 400_000
+TEXTS_AT_ONCE = 256
 
 FILES = "part int, path string, n_docs bigint, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 class DocumentEncoder:
-    """Encodes whole texts; each distinct word is tokenized once while it stays in a bounded cache."""
+    """Encodes whole texts; each distinct word is tokenized once while it stays in a bounded cache.
 
-    def __init__(self, tokenizer_file: str):
+    The name of a special token inside a text, such as the end-of-text mark, becomes that
+    token, as the tokenizer does by itself.  With ``spell_out`` it becomes ordinary tokens,
+    so that a text cannot forge one.
+    """
+
+    def __init__(self, tokenizer_file: str, spell_out: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = spell_out
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text and the end-of-document id, as little-endian 32-bit integers."""
-        for text in texts:
-            chunks = CHUNK.findall(text)
-            new = [c for c in set(chunks) if c not in self.cache]
-            if new:
-                if len(self.cache) > CACHED_CHUNKS:
-                    self.cache.clear()
-                    new = list(set(chunks))
-                for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    ids = encoding.ids
-                    self.cache[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-            yield b"".join(map(self.cache.__getitem__, chunks)) + END_OF_DOCUMENT
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [CHUNK.findall(text) for text in texts[at : at + TEXTS_AT_ONCE]]
+            words = set().union(*split)
+            if len(self.cache) > CACHED_CHUNKS:
+                self.cache.clear()
+            # All new words of many texts in one call: each call has a cost of its own.
+            new = list(words.difference(self.cache))
+            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.cache[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+            for chunks in split:
+                yield b"".join(map(self.cache.__getitem__, chunks)) + END_OF_DOCUMENT
 
 
 def write_frames(out, documents: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
