@@ -54,6 +54,25 @@ def test_fact_files_are_sorted_by_the_table_key(spark, sf0001):
         assert keys == sorted(keys), f
 
 
+def test_a_month_split_into_several_files_keeps_their_key_ranges_apart(spark, sf0001):
+    src = TripSource(spark, sf0001)
+    wh = W.Warehouse.fresh(spark, "test-split")
+    wh.create()
+    rows = src.normalised("fhvhv")
+    stem = rows.groupBy("filename").count().orderBy(F.desc("count")).first().filename
+    # Without merging, the month goes to as many tasks as there are shuffle partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.write_fact("fhv_trips", rows.where(F.col("filename") == stem))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = glob.glob(f"{wh.path('fhv_trips').replace('file:', '')}/filename=*/*.parquet")
+    assert len(files) > 1
+    held = [[(r["company"], r["pickup_datetime"]) for r in pq.read_table(f, columns=["company", "pickup_datetime"]).to_pylist()] for f in files]
+    spans = sorted((min(keys), max(keys)) for keys in held)
+    assert all(last <= first for (_, last), (first, _) in zip(spans, spans[1:]))
+
+
 def test_milliseconds_truncate_on_the_wall_clock(spark):
     # Made-up trip inside a daylight-saving gap; the session zone must not move it.
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")

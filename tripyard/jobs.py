@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripyard.plans import audits, estimates, models, reports, staging, trips, warehouse
+from tripyard.plans import audits, estimates, forecast, models, reports, staging, trips, unusual, warehouse
 
 JOBS = {
     **{name: getattr(trips, name) for name in ("fhv_normalise", "fhvhv_normalise", "green_normalise", "yellow_normalise")},
@@ -13,6 +13,8 @@ JOBS = {
             "warehouse_load",
         )
     },
+    "unusual_days": unusual.unusual_days,
+    "zone_demand_forecast": forecast.zone_demand_forecast,
     "staging_csv_export": staging.staging_csv_export,
     "staging_csv_import": staging.staging_csv_import,
     **{
