@@ -249,7 +249,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
-    return (
+    linked = (
         pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
         .select("a", "b", "left", "right")
@@ -257,8 +257,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             (100 * F.length("left") >= percent * F.length("right")) & (100 * F.length("right") >= percent * F.length("left"))
         )
         .mapInArrow(compare, "a bigint, b bigint")
-        .checkpoint()
     )
+    return saved(linked, "links")
 
 
 def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -290,12 +290,34 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> Dat
     )
     # The first shingle that a similar pair shares lies this early; only pairs that have one are matched in full.
     pairs = saved(near.select(F.col("a.set_id").alias("a_id"), F.col("b.set_id").alias("b_id")).distinct(), "near-pairs")
-    rows = mixed.select("shingle", "member")
-    met = (
-        pairs.join(rows.select("shingle", F.col("member").alias("a"), F.col("member.set_id").alias("a_id")), "a_id")
-        .join(rows.select("shingle", F.col("member").alias("b"), F.col("member.set_id").alias("b_id")), ["b_id", "shingle"])
+    wanted = pairs.select(F.explode(F.array("a_id", "b_id")).alias("set_id")).distinct()
+    whole = (
+        mixed.select("member.*", "shingle").join(wanted, "set_id", "left_semi")
+        .groupBy("set_id", "size", "matches")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("prefix"))
+    )
+    whole = saved(whole, "open-prefixes")
+    a, b = (whole.select(F.col("set_id").alias(f"{name}_id"), F.struct("*").alias(name)) for name in ("a", "b"))
+    return _matching(pairs.join(a, "a_id").join(b, "b_id"), percent)
+
+
+def _matching(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``pairs`` of whole prefixes (a, b) that may be similar enough, as `_plausible` tells from single shingles."""
+
+    def early(side: str) -> str:
+        return f"transform(filter({side}.prefix, x -> x.place < {side}.size - least + needed), x -> x.shingle)"
+
+    def after_last(side: str) -> str:
+        return f"{side}.size - 1 - filter({side}.prefix, x -> x.shingle = element_at(shared, -1))[0].place"
+
+    # All sets follow one order, so the last shingle that two prefixes share is the same in both.
+    return (
+        pairs.withColumns({"least": F.expr(_least(percent)), "needed": F.expr(NEEDED)})
+        .withColumn("shared", F.expr(f"array_intersect({early('a')}, {early('b')})"))
+        .where("size(shared) >= needed")
+        .where(f"size(shared) + least({after_last('a')}, {after_last('b')}) >= least")
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     )
-    return _plausible(met.select("a", "b"), percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -314,9 +336,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         pairs = saved(pairs, "pairs")
         return _links(pairs, _sets(docs, documents, pairs, width), percent)
 
-    first = links(_star_pairs(prefixes, percent))
-    rest = links(_open_pairs(prefixes, connected_components(first), percent))
-    components = connected_components(first.unionByName(rest)).withColumnRenamed("node", "set_id")
+    first = connected_components(links(_star_pairs(prefixes, percent)))
+    rest = links(_open_pairs(prefixes, first, percent))
+    components = connected_components(rest, first).withColumnRenamed("node", "set_id")
     placed = documents.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.where("set_id IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
