@@ -24,12 +24,12 @@ def test_rare_sequences_and_words_count_as_if_held_in_memory(spark, monkeypatch)
     docs = spark.createDataFrame([*enumerate(texts), (None, None), (None, texts[0])], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id bigint, toxic int")
     scores = []
-    for grams, known in ((2_000_000, 300_000), (200, 20)):
+    for grams, words_at_once in ((2_000_000, 50_000), (200, 20), (0, 50_000)):
         monkeypatch.setattr(toxicity, "COMMON_GRAMS", grams)
-        monkeypatch.setattr(toxicity, "COMMON_WORDS", known)
+        monkeypatch.setattr(toxicity, "WORDS_AT_ONCE", words_at_once)
         rows = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels)).collect()
         assert len(rows) == len(texts) + 2
         scores.append(sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in rows))
-    assert np.allclose(*scores)
+    assert np.allclose(scores[0], scores[1]) and np.allclose(scores[0], scores[2])
     by_id = dict(scores[0][2:])
     assert min(by_id[i] for i in range(150, 200, 3)) > max(by_id[i] for i in range(150, 200) if i % 3)

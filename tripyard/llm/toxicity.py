@@ -12,8 +12,8 @@ most telling word and by the mean over the document.  A logistic curve, fitted o
 documents that the counts leave out, turns both into a probability.
 
 Sequences are counted over all labelled documents, each under a key that spells it
-out, in tables that grow with the corpus.  Every distinct word is scored once.  Tasks
-hold only the most common sequences and words; a join looks up the others.
+out, in tables that grow with the corpus.  Tasks score words where they read them, by
+the most common sequences; only words that have others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,6 @@ SHARED_WEIGHT = 2.0
 CALIBRATION_ROWS = 4000
 # What tasks hold in memory; the rest is joined.
 COMMON_GRAMS = 2_000_000
-COMMON_WORDS = 300_000
 WORDS_AT_ONCE = 50_000
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -177,83 +177,95 @@ def unpack_words(packed: bytes) -> Iterator[tuple[str, int]]:
     return zip(fields[::2], map(int, fields[1::2]))
 
 
-def score_words(words: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Add ``ratio`` to distinct words (word, n): toxic less ordinary log-likelihood."""
+def held_ratios(ratios: DataFrame) -> CommonRatios:
     common, whole = most_common(ratios, COMMON_GRAMS)
     held = common.select("key", "ratio").toPandas().sort_values("key")
-    shared = words.sparkSession.sparkContext.broadcast(
-        CommonRatios(held["key"].to_numpy(dtype=np.int64), held["ratio"].to_numpy(dtype=np.float64), whole)
-    )
+    return CommonRatios(held["key"].to_numpy(dtype=np.int64), held["ratio"].to_numpy(dtype=np.float64), whole)
+
+
+def ratios_of(words: list[str], held: CommonRatios) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Toxic less ordinary log-likelihood of each word, without the sequences that are not held; these, and the words they are in."""
+    keys, depth, word = letter_grams(words)
+    here = np.flatnonzero(depth > 0)
+    grams, word = keys[np.minimum(depth[here], ORDERS - 1), here], word[here]
+    found = held.find(grams)
+    missing = np.flatnonzero(np.isnan(found))
+    if held.whole:
+        found[missing] = held.find(-(grams[missing] >> 8))
+        missing = missing[:0]
+    return np.bincount(word, weights=np.nan_to_num(found), minlength=len(words)), grams[missing], word[missing]
+
+
+def score_open_words(words: DataFrame, ratios: DataFrame, shared: Broadcast) -> DataFrame:
+    """(word, ratio) of distinct words with sequences that tasks do not hold; a join looks these up."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
-            keys, depth, word = letter_grams(batch["word"].tolist())
-            here = np.flatnonzero(depth > 0)
-            grams, word = keys[np.minimum(depth[here], ORDERS - 1), here], word[here]
-            found = shared.value.find(grams)
-            missing = np.flatnonzero(np.isnan(found))
-            if shared.value.whole:
-                found[missing] = shared.value.find(-(grams[missing] >> 8))
-            ratio = np.bincount(word, weights=np.nan_to_num(found), minlength=len(batch))
-            yield batch.assign(ratio=ratio, gram=0)
-            if len(missing) and not shared.value.whole:
-                yield pd.DataFrame({"word": batch["word"].to_numpy()[word[missing]], "n": 0, "ratio": 0.0, "gram": grams[missing]})
-
-    scored = words.mapInPandas(score, "word string, n bigint, ratio double, gram bigint")
-    if whole:
-        return saved(scored.drop("gram"), "word-ratios")
-    scored = saved(scored, "open-words")
+            ratio, grams, word = ratios_of(batch["word"].tolist(), shared.value)
+            yield pd.DataFrame({"word": batch["word"], "ratio": ratio, "gram": 0})
+            yield pd.DataFrame({"word": batch["word"].to_numpy()[word], "ratio": 0.0, "gram": grams})
+
+    scored = saved(words.mapInPandas(score, "word string, ratio double, gram bigint"), "open-words")
     seen = ratios.select(F.col("key").alias("gram"), F.col("ratio").alias("seen"))
     unseen = ratios.select((-F.col("key")).alias("context"), F.col("ratio").alias("unseen"))
     looked_up = (
         scored.where("gram > 0").join(seen, "gram", "left")
         .withColumn("context", F.shiftright("gram", 8)).join(unseen, "context", "left")
-        .select("word", "n", F.coalesce("seen", "unseen", F.lit(0.0)).alias("ratio"))
+        .select("word", F.coalesce("seen", "unseen", F.lit(0.0)).alias("ratio"))
     )
     both = scored.where("gram = 0").drop("gram").unionByName(looked_up)
-    return saved(both.groupBy("word").agg(F.sum("n").alias("n"), F.sum("ratio").alias("ratio")), "word-ratios")
+    return saved(both.groupBy("word").agg(F.sum("ratio").alias("ratio")), "word-ratios")
 
 
-def document_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ratio of its most telling word (``top``) and the mean ratio per word (``mean``)."""
+def evidence_of(texts: Iterable[str | None], held: CommonRatios) -> Iterator[tuple]:
+    """For each text its largest ratio, their sum, its number of words, and its open words with their counts.
 
-    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                counts.update(set(words_of(text)))
-                if len(counts) > COMMON_WORDS:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+    Texts are taken together until they have WORDS_AT_ONCE distinct words, so that each word is scored once for them all.
+    """
+
+    def score(waiting: list[Counter[str]], at: dict[str, int]) -> Iterator[tuple]:
+        ratio, _, unfinished = ratios_of(list(at), held) if at else (np.zeros(0), None, np.zeros(0, dtype=np.int64))
+        ratio[unfinished] = np.nan
+        for words in waiting:
+            found = ratio[np.fromiter(map(at.__getitem__, words), dtype=np.int64, count=len(words))]
+            times = np.fromiter(words.values(), dtype=np.int64, count=len(words))
+            is_open = np.isnan(found)
+            rare = [w for w, missing in zip(words, is_open) if missing] if is_open.any() else []
+            known = found[~is_open]
+            top = float(known.max()) if len(known) else None
+            yield top, float(known @ times[~is_open]), int(times.sum()), rare, times[is_open].tolist()
+
+    waiting: list[Counter[str]] = []
+    at: dict[str, int] = {}
+    for text in texts:
+        waiting.append(Counter(words_of(text)))
+        for word in waiting[-1]:
+            at.setdefault(word, len(at))
+        if len(at) > WORDS_AT_ONCE:
+            yield from score(waiting, at)
+            waiting, at = [], {}
+    yield from score(waiting, at)
 
-    words = docs.select("text").mapInPandas(distinct, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    scored = score_words(words, ratios)
-    common, whole = most_common(scored, COMMON_WORDS)
-    held = common.select("word", "ratio").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(held["word"], held["ratio"].tolist())))
+
+def document_evidence(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """Replace ``text`` by the ratio of its most telling word (``top``) and the mean ratio per word (``mean``)."""
+    held = held_ratios(ratios)
+    shared = docs.sparkSession.sparkContext.broadcast(held)
 
     def look_up(texts: pd.Series) -> pd.DataFrame:
-        known, rows = shared.value, []
-        for text in texts:
-            words = Counter(words_of(text))
-            found = [(known[w], n) for w, n in words.items() if w in known]
-            rare = [w for w in words if w not in known] if len(found) < len(words) else []
-            top = max(found)[0] if found else None
-            rows.append((top, sum(r * n for r, n in found), words.total(), rare, [words[w] for w in rare]))
-        return pd.DataFrame(rows, columns=["top", "sum", "n_words", "rare", "times"])
+        return pd.DataFrame(evidence_of(texts, shared.value), columns=["top", "sum", "n_words", "rare", "times"])
 
     partial = F.pandas_udf(look_up, "top double, sum double, n_words bigint, rare array<string>, times array<int>")
     others = [c for c in docs.columns if c != "text"]
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), *others, partial("text").alias("e")), "evidence")
     top, total = F.col("e.top"), F.col("e.sum")
-    if not whole:
+    if not held.whole:
         rare = rows.select("row", F.explode(F.arrays_zip("e.rare", "e.times")).alias("w")).select(
             "row", F.col("w.rare").alias("word"), F.col("w.times").alias("times")
         )
+        scored = score_open_words(rare.select("word").distinct(), ratios, shared)
         found = rare.join(scored, "word").groupBy("row").agg(
             F.max("ratio").alias("rare_top"), F.sum(F.col("ratio") * F.col("times")).alias("rare_sum")
         )
