@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark.sql import functions as F
+
 from tripyard.llm import source_mix
 
 
@@ -29,3 +31,14 @@ def test_a_remainder_wider_than_the_table_is_fitted_in_steps():
     lengths, counts = [*range(1, 50), 30_000_000, 41_000_000], [*[9] * 49, 2, 1]
     taken = source_mix.fit_budget(lengths, counts, 71_004_321)
     assert sum(n * t for n, t in zip(lengths, taken)) == 71_004_321
+
+
+def test_documents_without_ids_are_chosen_one_by_one(spark):
+    # Made-up texts of ten words each, none with an id.
+    rows = [(None, source, f"{source}{i} " + "word " * 9) for source, n in (("a", 60), ("b", 200)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    mixed = source_mix.mix_sources(docs).groupBy("source").agg(
+        F.sum(F.col("mix.size") * F.col("mix.copies")).alias("taken"), F.first("mix.target").alias("target")
+    )
+    for row in mixed.collect():
+        assert abs(row["taken"] - row["target"]) <= 10

@@ -197,11 +197,12 @@ def mix_sources(
 
     ``docs`` needs doc_id, source and text.  A NULL text has no words and a NULL
     source is a source of its own.  Documents without words are copied as often as
-    the full passes of their source.  Rows that repeat a doc_id are taken together.
+    the full passes of their source.  Rows that repeat a doc_id are taken together,
+    and so are equal texts without one.
     An existing column ``mix`` is replaced.
     """
     names = [c for c in docs.columns if c != "mix"]
-    hashed = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    hashed = F.xxhash64(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text")))
     keys = F.struct(
         source_key(F.col("source")).alias("source_key"),
         word_count(F.col("text")).alias("size"),
