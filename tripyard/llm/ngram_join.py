@@ -295,6 +295,7 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> Dat
         mixed.select("member.*", "shingle").join(wanted, "set_id", "left_semi")
         .groupBy("set_id", "size", "matches")
         .agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("prefix"))
+        .select("set_id", "size", "matches", "prefix.place", "prefix.shingle")
     )
     whole = saved(whole, "open-prefixes")
     a, b = (whole.select(F.col("set_id").alias(f"{name}_id"), F.struct("*").alias(name)) for name in ("a", "b"))
@@ -304,20 +305,28 @@ def _open_pairs(prefixes: DataFrame, components: DataFrame, percent: int) -> Dat
 def _matching(pairs: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` of whole prefixes (a, b) that may be similar enough, as `_plausible` tells from single shingles."""
 
-    def early(side: str) -> str:
-        return f"transform(filter({side}.prefix, x -> x.place < {side}.size - least + needed), x -> x.shingle)"
-
-    def after_last(side: str) -> str:
-        return f"{side}.size - 1 - filter({side}.prefix, x -> x.shingle = element_at(shared, -1))[0].place"
-
-    # All sets follow one order, so the last shingle that two prefixes share is the same in both.
-    return (
-        pairs.withColumns({"least": F.expr(_least(percent)), "needed": F.expr(NEEDED)})
-        .withColumn("shared", F.expr(f"array_intersect({early('a')}, {early('b')})"))
-        .where("size(shared) >= needed")
-        .where(f"size(shared) + least({after_last('a')}, {after_last('b')}) >= least")
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    )
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least, needed = (batch.column(i).to_numpy() for i in (2, 3))
+            sides = [[batch.column(i).to_numpy(zero_copy_only=False) for i in at] for at in ((4, 5, 6), (7, 8, 9))]
+            plausible = np.zeros(len(batch), dtype=bool)
+            for row, (overlap, matches) in enumerate(zip(least, needed)):
+                early, places, sizes = [], [], []
+                for size, place, shingle in sides:
+                    # Places ascend, so the early ones come first.
+                    end = np.searchsorted(place[row], size[row] - overlap + matches)
+                    early.append(shingle[row][:end])
+                    places.append(place[row])
+                    sizes.append(size[row])
+                shared, *found = np.intersect1d(*early, assume_unique=True, return_indices=True)
+                if len(shared) >= matches:
+                    after = min(size - 1 - place[at.max()] for size, place, at in zip(sizes, places, found))
+                    plausible[row] = len(shared) + after >= overlap
+            yield batch.select([0, 1]).filter(pa.array(plausible))
+
+    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("a", "b") for name in ("size", "place", "shingle")]
+    needed = [F.expr(_least(percent)).cast("int").alias("least"), F.expr(NEEDED).alias("needed")]
+    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), *needed, *sides).mapInArrow(match, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
