@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from tripyard.llm import ngram_join
 
 
@@ -16,3 +18,25 @@ def test_rows_without_an_own_doc_id_stay(spark):
     kept = ngram_join.keep_one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[:5], rows[6]], key=str)
+
+
+def test_matching_prefixes_keeps_every_similar_pair(spark):
+    # Sets of numbers, ordered by value; every third one is a changed copy of the one before.
+    rng = random.Random(5)
+    sets: list[set[int]] = []
+    for i in range(60):
+        copy = set(sets[-1]) - {min(sets[-1])} | {rng.randrange(400)} if i % 3 == 2 else None
+        sets.append(copy or set(rng.sample(range(400), rng.randint(5, 60))))
+    rows = {}
+    for i, members in enumerate(sets):
+        overlap = -(-80 * len(members) // 100)
+        matches = min(overlap, 1 + i % 4)
+        prefix = sorted(members)[: len(members) - overlap + matches]
+        rows[i] = (i, len(members), matches, list(range(len(prefix))), prefix)
+    pairs = [(a, b, rows[a], rows[b]) for a in rows for b in rows if a < b]
+    side = "struct<set_id: bigint, size: int, matches: int, place: array<int>, shingle: array<bigint>>"
+    table = spark.createDataFrame(pairs, f"a_id bigint, b_id bigint, a {side}, b {side}")
+    found = {(r.a, r.b) for r in ngram_join._matching(table, 80).collect()}
+    similar = {(a, b) for a, b, *_ in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(similar) >= 10 and similar <= found
+    assert len(found) < len(pairs) / 4
