@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 24
@@ -13,30 +11,15 @@ FILTER_BITS = 24
 def keep_possible(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose ``column`` may be in ``ids``; none that is in it goes.
 
-    The ids set bits of one array of fixed size (2 MB), which every task gets.  With
+    The ids set bits of one table of fixed size (2 MB), which every task gets.  With
     far more ids than bits it lets more rows through, and the exact join that
     follows is as right as ever.
     """
-
-    def place(value: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(value), 64 - FILTER_BITS)
-
-    at = place(F.col(column))
-    words = (
-        ids.select(at.alias("at"))
-        .groupBy(F.shiftright("at", 6).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")
-    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
-    shared = rows.sparkSession.sparkContext.broadcast(table.view(np.uint8))
-
-    def known(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series(((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1).astype(bool))
-
-    return rows.where(F.pandas_udf(known, "boolean")(at))
+    at = F.shiftrightunsigned(F.xxhash64(column), 64 - FILTER_BITS)
+    word, bit = F.shiftright(at, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (at % 64).cast("int"))
+    known = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    possible = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(known), possible, "left_semi")
 
 
 def sample_of(labels: DataFrame, rows: int) -> DataFrame:

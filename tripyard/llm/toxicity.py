@@ -42,6 +42,7 @@ CALIBRATION_ROWS = 4000
 # What tasks hold in memory; the rest is joined.
 COMMON_GRAMS = 2_000_000
 WORDS_AT_ONCE = 50_000
+TEXTS_AT_ONCE = 1_000
 
 WORD = re.compile(r"[^\W\d_]+")
 START, END = b" ", b"\n"
@@ -222,7 +223,8 @@ def score_open_words(words: DataFrame, ratios: DataFrame, shared: Broadcast) ->
 def evidence_of(texts: Iterable[str | None], held: CommonRatios) -> Iterator[tuple]:
     """For each text its largest ratio, their sum, its number of words, and its open words with their counts.
 
-    Texts are taken together until they have WORDS_AT_ONCE distinct words, so that each word is scored once for them all.
+    Texts are taken together until they have WORDS_AT_ONCE distinct words or are TEXTS_AT_ONCE, so that each word is
+    scored once for them all.
     """
 
     def score(waiting: list[Counter[str]], at: dict[str, int]) -> Iterator[tuple]:
@@ -243,7 +245,7 @@ def evidence_of(texts: Iterable[str | None], held: CommonRatios) -> Iterator[tup
         waiting.append(Counter(words_of(text)))
         for word in waiting[-1]:
             at.setdefault(word, len(at))
-        if len(at) > WORDS_AT_ONCE:
+        if len(at) > WORDS_AT_ONCE or len(waiting) == TEXTS_AT_ONCE:
             yield from score(waiting, at)
             waiting, at = [], {}
     yield from score(waiting, at)
