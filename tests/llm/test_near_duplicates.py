@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tripyard.llm import ngram_join
 
 
@@ -40,3 +42,16 @@ def test_matching_prefixes_keeps_every_similar_pair(spark):
     similar = {(a, b) for a, b, *_ in pairs if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert len(similar) >= 10 and similar <= found
     assert len(found) < len(pairs) / 4
+
+
+def test_compared_sets_take_less_room_than_their_hashes(spark):
+    # Made-up texts of common words in random order.
+    rng = np.random.default_rng(3)
+    words = "the river ran past an old mill and over stones into wide green water meadows".split()
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 400))) for i in range(4)], "doc_id bigint, text string")
+    documents, _ = ngram_join._shingle_frequency(docs, 3)
+    named = {r.doc_id: r.set_id for r in documents.collect()}
+    pairs = spark.createDataFrame([(named[0], named[1]), (named[1], named[2])], "a bigint, b bigint")
+    sets = ngram_join._sets(docs, documents, pairs, 3).collect()
+    assert {r.set_id for r in sets} == {named[0], named[1], named[2]}
+    assert all(sum(len(v) for v in r if isinstance(v, (bytes, bytearray))) < 4 * 350 for r in sets)

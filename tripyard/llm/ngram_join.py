@@ -18,10 +18,12 @@ Shingles and sets are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,48 +216,58 @@ def _star_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, documents: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of the sets in ``pairs``, each once; only documents that have them are read as text."""
+    """(set_id, size, text) of the sets in ``pairs``, each once; only documents that have them are read.
+
+    The text is compressed: it takes far less room than the hashes of its shingles, which do not compress.
+    """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known, compressor = WordHashes(), zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            sets = [shingle_set(t, width, known) for t in batch.column(0).to_pylist()]
-            sets = [s for s in sets if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_id, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["set_id", "shingles"],
-            )
+            own, sizes, packed = [], [], []
+            for text in batch.column(0).to_pylist():
+                if len(shingles := shingle_set(text, width, known)):
+                    own.append(set_id(shingles))
+                    sizes.append(len(shingles))
+                    packed.append(compressor.compress(text.encode("utf-8", "replace")))
+            columns = [pa.array(own, pa.int64()), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "text"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     owners = documents.join(ids, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     owners = owners.select(F.col("doc_id").alias("owner")).distinct()
     texts = keep_possible(docs.select("doc_id", "text"), owners.select(F.col("owner").alias("doc_id")), "doc_id")
     texts = texts.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi")
-    built = texts.select("text").mapInArrow(build, "set_id bigint, shingles binary")
+    built = texts.select("text").mapInArrow(build, "set_id bigint, size bigint, text binary")
     return saved(built.join(ids, "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, decompressor = WordHashes(), zstandard.ZstdDecompressor()
+
+        # Pairs arrive in the order of one side, so its sets repeat.
+        @lru_cache(maxsize=64)
+        def unpack(packed: bytes) -> np.ndarray:
+            return shingle_set(decompressor.decompress(packed).decode(), width, known)
+
         for batch in batches:
             left, right = (batch.column(i).to_pylist() for i in (2, 3))
             linked = []
             for x, y in zip(left, right):
-                both = np.concatenate([np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)])
+                both = np.concatenate([unpack(x), unpack(y)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     linked = (
-        pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .select("a", "b", "left", "right")
-        .where(
-            (100 * F.length("left") >= percent * F.length("right")) & (100 * F.length("right") >= percent * F.length("left"))
-        )
+        pairs.join(sets.select(F.col("set_id").alias("a"), F.struct("size", "text").alias("left")), "a")
+        .join(sets.select(F.col("set_id").alias("b"), F.struct("size", "text").alias("right")), "b")
+        .where(f"100 * left.size >= {percent} * right.size AND 100 * right.size >= {percent} * left.size")
+        .select("a", "b", F.col("left.text").alias("left"), F.col("right.text").alias("right"))
         .mapInArrow(compare, "a bigint, b bigint")
     )
     return saved(linked, "links")
@@ -343,7 +355,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def links(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs, "pairs")
-        return _links(pairs, _sets(docs, documents, pairs, width), percent)
+        return _links(pairs, _sets(docs, documents, pairs, width), width, percent)
 
     first = connected_components(links(_star_pairs(prefixes, percent)))
     rest = links(_open_pairs(prefixes, first, percent))
