@@ -13,7 +13,9 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,12 +37,13 @@ NO_ID = -(1 << 63)
 END_OF_DOCUMENT = struct.pack("<I", 0)
 
 # Byte-level tokens never span the start of a white-space run, nor the place between a letter
-# and a punctuation mark, so text may be cut there.
+# and a punctuation mark or between a line end and a letter, so text may be cut there.
 _SPACE = "\\t-\\r \x85\xa0  -     　"
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-CHUNK = re.compile(f"[{_SPACE}]*(?:[{_LETTERS}]+(?=[{_SPACE}.,;:!?])|[^{_SPACE}]+)|[{_SPACE}]+")
+CHUNK = re.compile(f"\\n(?=[{_LETTERS}])|[{_SPACE}]*(?:[{_LETTERS}]+(?=[{_SPACE}.,;:!?])|[^{_SPACE}]+)|[{_SPACE}]+")
 CACHED_CHUNKS = 400_000
 TEXTS_AT_ONCE = 256
+WORDS_AT_ONCE = 256
 
 FILES = "part int, path string, n_docs bigint, n_tokens bigint"
 DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
@@ -60,8 +63,27 @@ class DocumentEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = spell_out
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.cache: dict[str, bytes] = {}
 
+    def _add(self, words: list[str]) -> None:
+        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.cache[word] = array("I", encoding.ids).tobytes()
+
+    def _add_lines(self, words: list[str]) -> None:
+        """Add words of letters, with or without a space before them, many as the lines of one text: each text has a cost of its own."""
+        portions = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        encodings = self.tokenizer.encode_batch_fast(["\n".join(p) for p in portions], add_special_tokens=False)
+        for portion, encoding in zip(portions, encodings):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = np.flatnonzero(ids == self.line_end)
+            if len(ends) != len(portion) - 1:
+                # Some line end went into a longer token, as before a special token.
+                self._add(portion)
+                continue
+            raw, ends = ids.tobytes(), (4 * ends).tolist()
+            self.cache.update(zip(portion, [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)])]))
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text and the end-of-document id, as little-endian 32-bit integers."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
@@ -69,14 +91,21 @@ class DocumentEncoder:
             words = set().union(*split)
             if len(self.cache) > CACHED_CHUNKS:
                 self.cache.clear()
-            # All new words of many texts in one call: each call has a cost of its own.
-            new = list(words.difference(self.cache))
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.cache[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+            lines, others = [], []
+            for word in words.difference(self.cache):
+                (lines if word.removeprefix(" ").isalpha() else others).append(word)
+            self._add_lines(lines)
+            self._add(others)
             for chunks in split:
                 yield b"".join(map(self.cache.__getitem__, chunks)) + END_OF_DOCUMENT
 
 
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer_file: str) -> DocumentEncoder:
+    """The encoder of a file with the words it knows, kept by a Python process from task to task."""
+    return DocumentEncoder(tokenizer_file)
+
+
 def write_frames(out, documents: Iterable[tuple[int, bytes]]) -> tuple[int, int]:
     """Write (doc_id, ids) pairs as one file; returns the numbers of documents and ids."""
     compressor = zstandard.ZstdCompressor(level=3)
@@ -126,11 +155,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(tokenizer_file)
         rows = (b for b in batches if b.num_rows)
         first = next(rows, None)
         if first is None:
             return
+        encoder = load_encoder(tokenizer_file)
 
         def documents() -> Iterator[tuple[int, bytes]]:
             batch = first
