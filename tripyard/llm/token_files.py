@@ -71,7 +71,7 @@ class DocumentEncoder:
             self.cache[word] = array("I", encoding.ids).tobytes()
 
     def _add_lines(self, words: list[str]) -> None:
-        """Add words of letters, with or without a space before them, many as the lines of one text: each text has a cost of its own."""
+        """Add words with at most one space before them, many as the lines of one text: each text has a cost of its own."""
         portions = [words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
         encodings = self.tokenizer.encode_batch_fast(["\n".join(p) for p in portions], add_special_tokens=False)
         for portion, encoding in zip(portions, encodings):
@@ -88,16 +88,19 @@ class DocumentEncoder:
         """The ids of each text and the end-of-document id, as little-endian 32-bit integers."""
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [CHUNK.findall(text) for text in texts[at : at + TEXTS_AT_ONCE]]
-            words = set().union(*split)
             if len(self.cache) > CACHED_CHUNKS:
                 self.cache.clear()
+            found = [list(map(self.cache.get, chunks)) for chunks in split]
+            missing = [[i for i, ids in enumerate(known) if ids is None] for known in found]
             lines, others = [], []
-            for word in words.difference(self.cache):
-                (lines if word.removeprefix(" ").isalpha() else others).append(word)
+            for word in {chunks[i] for chunks, places in zip(split, missing) for i in places}:
+                (others if word.removeprefix(" ")[:1].strip() == "" else lines).append(word)
             self._add_lines(lines)
             self._add(others)
-            for chunks in split:
-                yield b"".join(map(self.cache.__getitem__, chunks)) + END_OF_DOCUMENT
+            for chunks, known, places in zip(split, found, missing):
+                for i in places:
+                    known[i] = self.cache[chunks[i]]
+                yield b"".join(known) + END_OF_DOCUMENT
 
 
 @lru_cache(maxsize=1)
