@@ -95,3 +95,34 @@ def test_a_folder_of_several_feeds_is_imported_by_feed(spark):
     wh.create()
     import_staged(wh, f"{folder}/staged", "taxi_trips")
     assert [(r.fact, r.filename, r.rows) for r in wh.file_counts().collect()] == [("taxi_trips", "green_tripdata_2021-01", 1)]
+
+
+def test_file_names_come_back_as_they_were(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = ["2021", "fhv_tripdata_2021-03+late", "fhv tripdata=2021%2B03"]
+    write_staged_csv(spark.createDataFrame([("x", name) for name in names], "base string, filename string"), f"{folder}/out")
+    schema = T.StructType([T.StructField("filename", T.StringType()), T.StructField("base", T.StringType())])
+    assert sorted(map(tuple, read_staged_csv(spark, f"{folder}/out", schema).collect())) == sorted((name, "x") for name in names)
+
+
+def test_an_import_parses_its_rows_once(spark, monkeypatch):
+    from tripyard.plans.staging import import_staged
+    from tripyard.plans.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plain = T.StructType([T.StructField(f.name, f.dataType) for f in schemas.TAXI_TRIPS])
+    values = {"car_type": "green", "filename": "green_tripdata_2021-01", "pickup_datetime": dt.datetime(2021, 1, 1)}
+    write_staged_csv(spark.createDataFrame([[values.get(f.name) for f in plain]], plain), f"{folder}/staged")
+    wh = Warehouse(spark, f"{folder}/wh", "parsed_once_wh")
+    wh.create()
+    loaded, write_fact = [], wh.write_fact
+
+    def watched(fact, rows, stems):
+        loaded.append((rows, rows.storageLevel.useDisk))
+        write_fact(fact, rows, stems)
+
+    monkeypatch.setattr(wh, "write_fact", watched)
+    import_staged(wh, f"{folder}/staged", "taxi_trips")
+    [(rows, kept)] = loaded
+    assert kept and not rows.storageLevel.useDisk
+    assert [r.reason for r in wh.table("taxi_trips_rejected").collect()] == ["missing_dropoff_datetime"]

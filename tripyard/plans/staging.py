@@ -11,8 +11,11 @@ task, and only narrow fingerprints are shuffled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +72,21 @@ def staging_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("filename", feed_of(F.col("filename")).alias("feed"), "rows", "rows_read_back", "mismatched_rows")
 
 
+@contextmanager
+def staged_rows(spark: SparkSession, folder: str, fact: str, stems: set[str]) -> Iterator[DataFrame]:
+    """Staged rows of some source files, for one load.
+
+    A load goes through its rows three times: to find key ranges, to write and to
+    quarantine.  Parsing CSV costs most of that, so the parsed columns are kept on the
+    executors' disks until the load ends.
+    """
+    rows = read_staged_csv(spark, folder, schemas.FACTS[fact][0], stems).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def import_staged(wh: Warehouse, folder: str, fact: str, feeds: tuple[str, ...] | None = None) -> None:
     """Load one fact table's staged CSV outputs, or those of some of its ``feeds``, with the fact load's rules.
 
@@ -77,7 +95,8 @@ def import_staged(wh: Warehouse, folder: str, fact: str, feeds: tuple[str, ...]
     """
     feeds = FEEDS_OF_FACT[fact] if feeds is None else feeds
     stems = {s for s in map(staged_stem, staged_files(wh.spark, folder)) if s.split("_", 1)[0] in feeds}
-    wh.write_fact(fact, read_staged_csv(wh.spark, folder, schemas.FACTS[fact][0], stems), sorted(stems))
+    with staged_rows(wh.spark, folder, fact, stems) as staged:
+        wh.write_fact(fact, staged, sorted(stems))
 
 
 EXPORTS_DDL = f"{SOURCE_DDL}, rows bigint, export_number bigint, exported_at timestamp"
@@ -140,8 +159,8 @@ class StagingFolder:
             fact = FACT_OF_FEED[feed]
             # A month exported without rows may have older outputs.
             stems = {r.filename for r in rows if r.rows}
-            staged = read_staged_csv(self.spark, self.folder, schemas.FACTS[fact][0], stems)
-            wh.load_rows(fact, staged, files, uuid.uuid4().hex, loaded_by="import")
+            with staged_rows(self.spark, self.folder, fact, stems) as staged:
+                wh.load_rows(fact, staged, files, uuid.uuid4().hex, loaded_by="import")
         return files
 
 
